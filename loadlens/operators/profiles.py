@@ -320,16 +320,22 @@ clean AS (
 )
 """
 
-LOAD_PROFILES_SQL = PROFILE_DAYS_SQL + """
-SELECT CAST(user_id AS VARCHAR) || '_' || strftime(date, '%Y%m%d') AS day_key,
-       user_id, date,
-       list(CAST(c AS DOUBLE) / 100 ORDER BY slot) AS load,
-       CAST(max(c) AS DOUBLE) / 100 AS max_load,
-       CAST(min(c) AS DOUBLE) / 100 AS min_load,
-       CAST((sum(c) * 15) // 60 + CASE WHEN 2 * ((sum(c) * 15) % 60) > 60 THEN 1
-                                      WHEN 2 * ((sum(c) * 15) % 60) = 60 THEN ((sum(c) * 15) // 60) % 2
-                                      ELSE 0 END AS DOUBLE) / 100 AS total_load
-FROM clean GROUP BY user_id, date
+PROFILES_CTE = PROFILE_DAYS_SQL + """
+, profiles AS (
+  SELECT CAST(user_id AS VARCHAR) || '_' || strftime(date, '%Y%m%d') AS day_key,
+         user_id, date,
+         list(CAST(c AS DOUBLE) / 100 ORDER BY slot) AS load,
+         CAST(max(c) AS DOUBLE) / 100 AS max_load,
+         CAST(min(c) AS DOUBLE) / 100 AS min_load,
+         CAST((sum(c) * 15) // 60 + CASE WHEN 2 * ((sum(c) * 15) % 60) > 60 THEN 1
+                                        WHEN 2 * ((sum(c) * 15) % 60) = 60 THEN ((sum(c) * 15) // 60) % 2
+                                        ELSE 0 END AS DOUBLE) / 100 AS total_load
+  FROM clean GROUP BY user_id, date
+)
+"""
+
+LOAD_PROFILES_SQL = PROFILES_CTE + """
+SELECT day_key, user_id, date, load, max_load, min_load, total_load FROM profiles
 """
 
 DAILY_LOAD_STATS_SQL = PROFILE_DAYS_SQL + """
