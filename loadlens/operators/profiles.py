@@ -102,14 +102,15 @@ def resample_slots(readings: DataFrame, slot_minutes: int = SLOT_MINUTES,
 def day_curves(slots: DataFrame, slot_minutes: int = SLOT_MINUTES) -> DataFrame:
     """One row per user-day with its slot values in order (``cents``), null where absent.
 
-    A day holds at most ``n_slots`` entries, so collecting them is bounded.
+    The array is built by the aggregate itself (one ``max`` per slot, partially
+    aggregated before the shuffle), so it is a plain column downstream: the
+    cleaning predicates that Catalyst pushes below later projections refer to
+    it instead of re-deriving it for every element they inspect.
     """
     n = n_slots(slot_minutes)
-    return (slots.groupBy("user_id", "date")
-            .agg(F.map_from_entries(F.collect_list(F.struct("slot", "cents"))).alias("m"))
-            .select("user_id", "date",
-                    F.expr(f"transform(sequence(0, {n - 1}), s -> try_element_at(m, s))")
-                    .alias("cents")))
+    slot, cents = F.col("slot"), F.col("cents")
+    return slots.groupBy("user_id", "date").agg(
+        F.array(*[F.max(F.when(slot == s, cents)) for s in range(n)]).alias("cents"))
 
 
 def _with_missing(curves: DataFrame) -> DataFrame:

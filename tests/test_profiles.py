@@ -104,7 +104,6 @@ def test_day_stats(spark):
 
 def test_order_and_partitioning_do_not_matter(spark, sf001):
     raw = jobs.readings(spark, sf001)
-    a = P.load_profiles(raw).select(F.sum("total_load"), F.count("*")).collect()
-    b = P.load_profiles(raw.repartition(13).orderBy(F.rand(7))).select(
-        F.sum("total_load"), F.count("*")).collect()
+    a = sorted(P.load_profiles(raw).collect())
+    b = sorted(P.load_profiles(raw.repartition(13).orderBy(F.rand(7))).collect())
     assert a == b
