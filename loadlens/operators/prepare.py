@@ -119,6 +119,38 @@ def apply_min_max(df: DataFrame, stats: DataFrame | dict, columns: list[str],
     return df.select(*out)
 
 
+def fit_vector_stats(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """Mean, min and range of each column over non-null, non-NaN values (one pass)."""
+    aggs = []
+    for c in columns:
+        v = _clean(df, c)
+        aggs += [F.avg(v).alias(f"{c}_mean"), F.min(v).alias(f"{c}_min"),
+                 (F.max(v) - F.min(v)).alias(f"{c}_range")]
+    row = df.agg(*aggs).first().asDict()
+    return {k: [row[f"{c}_{k}"] for c in columns] for k in ("mean", "min", "range")}
+
+
+def scaled_vector(columns: list[str], stats: dict[str, list],
+                  constant_value: float = 0.0) -> F.Column:
+    """Columns as one array: NaN to null, nulls to the fitted mean, then min-max scaled.
+
+    A zero range scales to ``constant_value``; a column with no fitted values
+    stays null.  Statistics enter as literal arrays, keeping the expression
+    one compact lambda however many columns there are.
+    """
+    def lit_array(values):
+        return F.array(*[F.lit(None if v is None else float(v)).cast("double") for v in values])
+
+    arr = F.array(*[F.col(c).cast("double") for c in columns])
+    mean, lo, rng = lit_array(stats["mean"]), lit_array(stats["min"]), lit_array(stats["range"])
+
+    def scale(x: F.Column, i: F.Column) -> F.Column:
+        filled = F.coalesce(F.when(~F.isnan(x), x), mean[i])
+        return F.when(rng[i] == 0, F.lit(constant_value)).otherwise((filled - lo[i]) / rng[i])
+
+    return F.transform(arr, scale)
+
+
 def min_max_scale(df: DataFrame, columns: list[str], fit: DataFrame | None = None,
                   constant_value: float | None = None) -> tuple[DataFrame, DataFrame]:
     """``(x - min) / (max - min)`` with statistics of ``fit`` (default the table itself)."""

@@ -165,10 +165,10 @@ def weekday_profile(profiles: DataFrame, slots: int = SLOTS) -> DataFrame:
     days = profiles.select("user_id", iso_weekday("date").alias("week_id"), c.alias("c"),
                            _to_cents("total_load").alias("t"), _to_cents("max_load").alias("mx"),
                            _to_cents("min_load").alias("mn"))
-    sums = [F.sum(F.col("c")[s]).alias(f"s{s}") for s in range(slots)]
     agg = days.groupBy("user_id", "week_id").agg(
         F.count(F.lit(1)).alias("n_days"), F.sum("t").alias("st"), F.sum("mx").alias("smx"),
-        F.sum("mn").alias("smn"), *sums)
+        F.sum("mn").alias("smn"),
+        F.array(*[F.sum(F.col("c")[s]) for s in range(slots)]).alias("sums"))
 
     def mean(col: str) -> F.Column:
         return F.expr(half_even_div(col, "n_days")) / 100.0
@@ -176,7 +176,7 @@ def weekday_profile(profiles: DataFrame, slots: int = SLOTS) -> DataFrame:
     return agg.select(
         F.col("user_id").cast("long").alias("user_id"),
         F.col("week_id").cast("int").alias("week_id"),
-        F.array(*[mean(f"s{s}") for s in range(slots)]).alias("load"),
+        F.expr("transform(sums, x -> " + half_even_div("x", "n_days") + " / 100D)").alias("load"),
         mean("st").alias("avg_total_load"), mean("smx").alias("avg_max_load"),
         mean("smn").alias("avg_min_load"),
         F.col("n_days").cast("long").alias("n_days"))

@@ -99,3 +99,34 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.latest_path(name, version))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the size and modification time of every input file."""
+    import hashlib
+    parts = []
+    for p in sorted(paths):
+        fs, jpath, _ = _fs_and_path(spark, p)
+        if not fs.exists(jpath):
+            parts.append(f"{p}:missing")
+            continue
+        for st in fs.listStatus(jpath):
+            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def materialized(store: TableStore, name: str, key: str, build) -> DataFrame:
+    """Read the table ``name`` built for ``key``, building and writing it first if absent.
+
+    Expensive intermediate tables (such as example sets) are written once per
+    distinct input and parameter set and then read by later jobs, which also
+    cuts their lineage.  A build that failed half way leaves an uncommitted
+    folder that is ignored; the next build writes a new one.
+    """
+    base = f"{store.table_dir(name)}/key={key}"
+    done = committed_versions(store.spark, base)
+    if not done:
+        v = time.time_ns() // 1000
+        build().write.mode("errorifexists").parquet(f"{base}/{VERSION_PREFIX}{v}")
+        done = [v]
+    return store.spark.read.parquet(f"{base}/{VERSION_PREFIX}{done[-1]}")
