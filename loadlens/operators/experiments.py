@@ -112,3 +112,19 @@ SELECT m.model_id, m.name, m.model_type, m.group_id, strftime(m.created_at, '%Y-
        e.f1, e.accuracy
 FROM model_catalog m LEFT JOIN evaluation_records e ON e.model_id = m.model_id
 """
+
+
+def save_state(store, name: str, state: DataFrame) -> int:
+    """Store a fitted state table as the next version of ``state/<name>``; returns the version."""
+    versions = store.versions(f"state/{name}")
+    version = (versions[-1] + 1) if versions else 1
+    store.write(f"state/{name}", state, version=version)
+    return version
+
+
+def load_state(store, name: str) -> tuple[DataFrame, int]:
+    """The newest stored version of a fitted state and its version number."""
+    versions = store.versions(f"state/{name}")
+    if not versions:
+        raise FileNotFoundError(f"no stored state {name!r}")
+    return store.read(f"state/{name}", version=versions[-1]), versions[-1]

@@ -154,3 +154,18 @@ def time_split_job(spark: SparkSession, tables_dir: str, days: int = 30) -> Data
     w = weather(spark, tables_dir)
     _, hi = _date_span(w)
     return C.time_split(w, hi + dt.timedelta(days=1), days).select("area", "report_time", "split")
+
+
+def csv_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers written as the current headed CSV plus a backup named by the run time."""
+    from loadlens.sources.csv import write_csv
+    c = _t(spark, tables_dir, "customer_profiles").select(
+        "user_id", "residents", "floor_area", "dwelling_type")
+    current, _ = write_csv(c, "customers_csv", dt.datetime.now())
+    return spark.read.schema(c.schema).option("header", True).csv(current)
+
+
+def json_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model catalog as one JSON record per row."""
+    from loadlens.sources.jsonio import to_json_rows
+    return to_json_rows(_t(spark, tables_dir, "model_catalog"))

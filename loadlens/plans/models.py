@@ -128,3 +128,21 @@ def custom_model_job(spark: SparkSession, tables_dir: str,
     w = list(widths or [25, 16, 4, 16, 25])
     weights, table = M.group_autoencoders(s, widths=w)
     return table.withColumn("widths", F.lit("-".join(map(str, w))))
+
+
+def backward_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household features removed one by one while validation F1 strictly improves."""
+    from loadlens.operators.selection import backward_selection
+    from loadlens.plans.training import HOUSEHOLD_FEATURES
+    return backward_selection(training_examples(spark, tables_dir, by_users=False),
+                              list(HOUSEHOLD_FEATURES))
+
+
+def forward_crosses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products of customer features kept when they raise validation F1."""
+    from loadlens.operators.selection import forward_crosses
+    from loadlens.plans.training import HOUSEHOLD_FEATURES
+    customer = ["residents", "members_under_18", "members_over_65", "working_members",
+                "floor_area", "house_age"]
+    return forward_crosses(training_examples(spark, tables_dir, by_users=False),
+                           list(HOUSEHOLD_FEATURES), candidates=customer)

@@ -117,3 +117,43 @@ def segment_households_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household-weekday groups from k-means over clean day curves."""
     return segment_households(spark, tables_dir)["user_groups"].select(
         "user_id", "week_id", "group_id")
+
+
+def stored_centroids(spark: SparkSession, tables_dir: str, model_name: str = "kmeans_k3",
+                     store: TableStore | None = None) -> DataFrame:
+    """Centres of the newest stored clustering model of a name.
+
+    The model catalog names the newest version; its centres are read from
+    the store's ``models/<name>`` table.  When the store holds no centres
+    for that name, the planted shapes stand in, so that scoring still runs.
+    """
+    from loadlens.operators.experiments import latest_model
+    from loadlens.sources.tables import read_table
+    store = store or TableStore(spark)
+    newest = (latest_model(read_table(spark, tables_dir, "model_catalog"))
+              .where(F.col("name") == model_name).first())
+    if newest is not None and store.versions(f"models/{model_name}"):
+        return store.read(f"models/{model_name}").select("group_id", "load")
+    log.info("no stored centres for %s; using the planted shapes", model_name)
+    return S.ideal_shapes(spark)
+
+
+def refresh_groups_job(spark: SparkSession, tables_dir: str, model_name: str = "kmeans_k3"
+                       ) -> DataFrame:
+    """Household-weekday groups from current readings with stored centres, no refit.
+
+    Only households of the household table are scored.  Writes households,
+    day_profiles, weekday_profiles and user_groups to the store.
+    """
+    from loadlens.plans.context import households as household_table
+    store = TableStore(spark)
+    centres = stored_centroids(spark, tables_dir, model_name, store)
+    store.write("households", household_table(spark, tables_dir))
+    homes = store.read("households").select("user_id").distinct()
+    raw = readings(spark, tables_dir).join(homes, "user_id", "left_semi")
+    days, _ = write_day_profiles(spark, raw, store)
+    store.write("weekday_profiles", S.weekday_profile(days))
+    weekday = store.read("weekday_profiles")
+    store.write("user_groups", S.assign_weekday_group(weekday, centres)
+                .select("user_id", "week_id", "group_id"))
+    return store.read("user_groups")
