@@ -99,6 +99,31 @@ def vectors(profiles: DataFrame, load_col: str = "load") -> DataFrame:
                            array_to_vector(F.col(load_col)).alias("features"))
 
 
+# Target size of one cached partition of curve vectors for the iterative fits.
+PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def cached_vectors(profiles: DataFrame, load_col: str = "load") -> DataFrame:
+    """Curve vectors persisted for iterative fits, in partitions of about 64 MB.
+
+    Every k-means iteration launches one task per partition, so small inputs
+    are coalesced (no shuffle) to the cluster's default parallelism, while
+    large inputs keep one partition per 64 MB.
+    """
+    points = vectors(profiles, load_col).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = points.count()
+    width = len(points.select("load").first()[0]) if rows else 1
+    spark = profiles.sparkSession
+    target = max(spark.sparkContext.defaultParallelism,
+                 math.ceil(rows * width * 16 / PARTITION_BYTES))
+    if points.rdd.getNumPartitions() > target:
+        shrunk = points.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+        shrunk.count()
+        points.unpersist()
+        return shrunk
+    return points
+
+
 def fit_starts(points: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED,
                max_iter: int = MAX_ITER, parallelism: int = 4, tol: float = 1e-6):
     """Fit ``n_init`` seeded MLlib k-means starts concurrently; best cost first."""
@@ -114,14 +139,14 @@ def fit_starts(points: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED
 
 
 def kmeans_fit(profiles: DataFrame, k: int = K, n_init: int = N_INIT, seed: int = SEED,
-               max_iter: int = MAX_ITER, parallelism: int = 4) -> DataFrame:
+               max_iter: int = MAX_ITER, parallelism: int = 8) -> DataFrame:
     """Euclidean k-means over day curves; one row per group.
 
     Columns: group_id, load (centre), n_days, cost (the group's sum of
     squared distances).
     """
     spark = profiles.sparkSession
-    points = vectors(profiles).persist(StorageLevel.MEMORY_AND_DISK)
+    points = cached_vectors(profiles)
     try:
         best = fit_starts(points, k, n_init, seed, max_iter, parallelism)[0]
         centres = [list(map(float, c)) for c in best[2].clusterCenters()]
@@ -224,7 +249,7 @@ def num_groups(groups: DataFrame) -> DataFrame:
 
 
 def choose_k(profiles: DataFrame, ks=range(2, 9), n_init: int = N_INIT, seed: int = SEED,
-             max_iter: int = MAX_ITER, parallelism: int = 4) -> DataFrame:
+             max_iter: int = MAX_ITER, parallelism: int = 8) -> DataFrame:
     """Sweep cluster counts: cost and silhouette per k, the best silhouette chosen.
 
     The silhouette is MLlib's, over squared Euclidean distances: it needs
@@ -232,7 +257,7 @@ def choose_k(profiles: DataFrame, ks=range(2, 9), n_init: int = N_INIT, seed: in
     every pair of days.
     """
     spark = profiles.sparkSession
-    points = vectors(profiles).persist(StorageLevel.MEMORY_AND_DISK)
+    points = cached_vectors(profiles)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="group_id",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     rows = []

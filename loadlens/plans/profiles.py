@@ -2,15 +2,16 @@
 
 Each job takes the session and the folder of stored tables and returns a
 DataFrame.  ``load_profiles_job`` also writes the day_profiles table to the
-versioned store and reports retention per cleaning stage from metrics
-observed during that same write, so the readings are scanned once.
+versioned store and reports retention per cleaning stage from the same
+persisted observed days, so the readings are scanned once.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import profiles as P
@@ -28,31 +29,24 @@ def write_day_profiles(spark: SparkSession, raw: DataFrame, store: TableStore |
                        name: str = "day_profiles", **params) -> tuple[DataFrame, DataFrame]:
     """Write clean day profiles and return ``(day_profiles, retention)``.
 
-    Retention counts are collected with ``observe`` on the observed days
-    while the profiles are written: no second pass over the readings.
+    The observed days are computed once and persisted; the write of the
+    clean profiles and the retention count both read them, so the readings
+    are scanned and shuffled once.
     """
     store = store or TableStore(spark)
     slot_minutes = params.get("slot_minutes", P.SLOT_MINUTES)
-    days = P.observed_days(raw, **params)
-    obs = Observation("retention")
-    stage = F.col("drop_stage")
-    days = days.observe(
-        obs,
-        F.count(F.lit(1)).alias("in_0"),
-        F.count_if(stage.isNull() | (stage != "sparse")).alias("in_1"),
-        F.count_if(stage.isNull() | (stage == "gap")).alias("in_2"),
-        F.count_if(stage.isNull()).alias("in_3"))
-    profiles = P.profiles_from_days(P.fill_gaps(days), slot_minutes)
-    store.write(name, profiles)
-    m = obs.get
-    rows = [(s, int(m[f"in_{i}"]), int(m[f"in_{i + 1}"]),
-             (m[f"in_{i + 1}"] / m[f"in_{i}"]) if m[f"in_{i}"] else None)
-            for i, s in enumerate(P.STAGES)]
-    for stage_name, days_in, kept, share in rows:
-        log.info("retention %s: %d of %d days kept (%s)", stage_name, kept, days_in, share)
-    retention = spark.createDataFrame(
-        rows, "stage string, days_in bigint, days_kept bigint, share double")
-    return store.read(name), retention
+    days = P.observed_days(raw, **params).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(name, P.profiles_from_days(P.fill_gaps(days), slot_minutes))
+        retention = P.retention_from_days(days).collect()
+    finally:
+        days.unpersist()
+    for r in retention:
+        log.info("retention %s: %d of %d days kept (%s)", r["stage"], r["days_kept"],
+                 r["days_in"], r["share"])
+    table = spark.createDataFrame([tuple(r) for r in retention],
+                                  "stage string, days_in bigint, days_kept bigint, share double")
+    return store.read(name), table
 
 
 def load_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,13 +63,15 @@ def load_profiles_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings with a reason for each unusable one.
 
-    Usable readings and the quarantined rest are written as two tables of
-    the store from one cached pass; the returned frame is every row.
+    One write, partitioned by ``quarantined``, stores the usable readings
+    (``quarantined=false``) and the set-aside rows with their reason
+    (``quarantined=true``) from a single scan; the returned frame is every row.
     """
     store = TableStore(spark)
     typed = P.normalize_readings(readings(spark, tables_dir))
-    store.write("usable_readings", typed.where(F.col("reason").isNull()).drop("reason"))
-    store.write("quarantined_readings", typed.where(F.col("reason").isNotNull()))
+    store.write("normalized_readings",
+                typed.withColumn("quarantined", F.col("reason").isNotNull()),
+                partition_by=["quarantined"])
     return typed
 
 

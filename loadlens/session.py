@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,31 +36,33 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and lineage cuts.
 
     This is ``spark.checkpoint.dir`` as the session names it.  When the
-    session has none, a folder under the SQL warehouse is used and registered
-    as the checkpoint folder, so that ``DataFrame.checkpoint()`` works too.
+    session has none, a folder under the SQL warehouse is registered as the
+    checkpoint folder, so that ``DataFrame.checkpoint()`` works too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return path.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the shared folder for this library's tables."""
-    return "/".join([shared_dir(spark), WORK_SUBDIR, *parts])
+    """A folder below the shared folder for this library's tables.
+
+    The session setting ``loadlens.work.dir`` moves it, for example to keep
+    one run's tables apart from another's.
+    """
+    root = spark.conf.get("loadlens.work.dir", None) or f"{shared_dir(spark)}/{WORK_SUBDIR}"
+    return "/".join([root.rstrip("/"), *parts])
 
 
 def new_run_id() -> str:
     """A unique id for one run, used to name its output folders."""
     return uuid.uuid4().hex[:16]
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
