@@ -260,15 +260,30 @@ def choose_k(profiles: DataFrame, ks=range(2, 9), n_init: int = N_INIT, seed: in
     points = cached_vectors(profiles)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="group_id",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
-    rows = []
+    ks = list(ks)
     try:
-        for k in ks:
-            best = fit_starts(points, k, n_init, seed, max_iter, parallelism)[0]
-            centres = [list(map(float, c)) for c in best[2].clusterCenters()]
+        # Every (k, start) fit goes to one pool, so no k waits for another's slowest start.
+        def fit(job):
+            k, s = job
+            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=1e-6,
+                           featuresCol="features").fit(points)
+            return k, model.summary.trainingCost, s, model
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(fit, [(k, s) for k in ks for s in range(n_init)]))
+
+        def finish(k):
+            mine = [f for f in fits if f[0] == k]
+            full = [f for f in mine if len(f[3].clusterCenters()) == k] or mine
+            best = min(full, key=lambda f: (f[1], f[2]))
+            centres = [list(map(float, c)) for c in best[3].clusterCenters()]
             centres, stats = polish(points.select("load"), centres)
             scored = assign(points, list(enumerate(centres)))
             sil = evaluator.evaluate(scored) if len(centres) > 1 else float("nan")
-            rows.append((int(k), float(sum(r["cost"] for r in stats)), float(sil)))
+            return int(k), float(sum(r["cost"] for r in stats)), float(sil)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(finish, ks))
     finally:
         points.unpersist()
     best_k = max(rows, key=lambda r: (-math.inf if math.isnan(r[2]) else r[2], -r[0]))[0]

@@ -34,8 +34,14 @@ def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_fit_job(spark: SparkSession, tables_dir: str, k: int = S.K,
                    n_init: int = S.N_INIT) -> DataFrame:
-    """k-means centres of all clean day curves, with member days and cost."""
-    return S.kmeans_fit(profiles(spark, tables_dir), k=k, n_init=n_init)
+    """k-means centres of all clean day curves, with member days and cost.
+
+    The fitted centres are written once per input and parameter set, and
+    the centre reports below read them instead of refitting.
+    """
+    from loadlens.plans.training import fitted_groups
+    centres, _ = fitted_groups(spark, tables_dir, k, n_init)
+    return centres
 
 
 def centroid_table_job(spark: SparkSession, tables_dir: str, k: int = S.K) -> DataFrame:
