@@ -1,8 +1,9 @@
 """Segmentation: k-means over day curves and groups for household-weekdays.
 
-k-means runs in MLlib on cached vectors.  Several seeded starts are fitted
-concurrently (each fit is its own distributed job on the same cached data)
-and the start with the lowest within-group sum of squares is kept.  The
+k-means runs on cached vectors.  All seeded starts advance together, one
+Spark job per Lloyd iteration (see :mod:`loadlens.operators.lloyd`), or as
+concurrent MLlib fits; the start with the lowest within-group sum of
+squares is kept.  The
 chosen centres are then polished with exact Lloyd steps until they are a
 fixed point: every day's nearest centre is its own and every centre is the
 mean of its days.  Group ids are renumbered by ascending centre total, then
@@ -22,13 +23,13 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.keys import iso_weekday
 from loadlens.functions.rounding import half_even_div
 from loadlens.functions.vectors import centroid_literal, collect_centroids, nearest_centroid
+from loadlens.operators.lloyd import group_stats, multi_start
 from loadlens.operators.profiles import PROFILES_CTE as _PROFILES_CTE
 
 # k-means defaults: groups, seeded starts from seed 0, iteration cap.
@@ -60,14 +61,6 @@ def assign(points: DataFrame, centres: list[tuple[int, list[float]]],
             .drop("_nearest"))
 
 
-def _group_stats(points: DataFrame, centres: list[tuple[int, list[float]]]) -> list:
-    scored = assign(points, centres).withColumn("features", array_to_vector("load"))
-    return (scored.groupBy("group_id")
-            .agg(F.count(F.lit(1)).alias("n_days"), F.sum("d2").alias("cost"),
-                 Summarizer.mean(F.col("features")).alias("mean"))
-            .orderBy("group_id").collect())
-
-
 def _renumber(centres: list[list[float]]) -> list[list[float]]:
     return sorted(centres, key=lambda c: (sum(c), tuple(c)))
 
@@ -76,22 +69,24 @@ def polish(points: DataFrame, centres: list[list[float]], max_steps: int = 100,
            rel_tol: float = REL_TOL) -> tuple[list[list[float]], list]:
     """Lloyd steps from ``centres`` until each centre is the mean of its days.
 
-    Each step is one aggregate job (assignment, count, cost and vector mean
-    per group).  Returns the renumbered centres and their group stats.
-    Groups that lose all members are dropped.
+    Each step is one pass (assignment, count, cost and vector sum per group).
+    Returns the renumbered centres and their group stats as rows with
+    ``group_id``, ``n_days`` and ``cost``.  Groups that lose all members are
+    dropped.
     """
     centres = _renumber(centres)
-    for _ in range(max_steps):
-        indexed = list(enumerate(centres))
-        stats = _group_stats(points, indexed)
-        means = {r["group_id"]: list(r["mean"].toArray()) for r in stats}
+    for _ in range(max_steps + 1):
+        stats = group_stats(points, centres)
+        means = {g: (v / n).tolist() for g, (n, _, v) in stats.items()}
         done = len(means) == len(centres) and all(
             all(abs(a - b) <= rel_tol * max(1.0, abs(b)) for a, b in zip(centres[g], means[g]))
             for g in means)
         if done:
-            return centres, stats
+            break
         centres = _renumber([means[g] for g in sorted(means)])
-    return centres, _group_stats(points, list(enumerate(centres)))
+    rows = [{"group_id": g, "n_days": int(n), "cost": float(sse)}
+            for g, (n, sse, _) in sorted(stats.items())]
+    return centres, rows
 
 
 def vectors(profiles: DataFrame, load_col: str = "load") -> DataFrame:
@@ -138,18 +133,32 @@ def fit_starts(points: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED
     return sorted(full or results, key=lambda r: (r[0], r[1]))
 
 
+def best_centres(points: DataFrame, ks: list[int], n_init: int, seed: int, max_iter: int,
+                 parallelism: int, method: str) -> dict[int, list[list[float]]]:
+    """Lowest-cost start per k: all starts batched per iteration, or one MLlib fit per start."""
+    if method == "batched":
+        best = multi_start(points.select("load"), ks, n_init, seed, max_iter)
+        return {k: [list(map(float, c)) for c in v] for k, v in best.items()}
+    out = {}
+    for k in ks:
+        fit = fit_starts(points, k, n_init, seed, max_iter, parallelism)[0]
+        out[k] = [list(map(float, c)) for c in fit[2].clusterCenters()]
+    return out
+
+
 def kmeans_fit(profiles: DataFrame, k: int = K, n_init: int = N_INIT, seed: int = SEED,
-               max_iter: int = MAX_ITER, parallelism: int = 8) -> DataFrame:
+               max_iter: int = MAX_ITER, parallelism: int = 8, method: str = "batched"
+               ) -> DataFrame:
     """Euclidean k-means over day curves; one row per group.
 
     Columns: group_id, load (centre), n_days, cost (the group's sum of
-    squared distances).
+    squared distances).  ``method`` is ``batched`` (all starts advance in
+    one Spark job per iteration) or ``mllib`` (one MLlib fit per start).
     """
     spark = profiles.sparkSession
     points = cached_vectors(profiles)
     try:
-        best = fit_starts(points, k, n_init, seed, max_iter, parallelism)[0]
-        centres = [list(map(float, c)) for c in best[2].clusterCenters()]
+        centres = best_centres(points, [k], n_init, seed, max_iter, parallelism, method)[k]
         centres, stats = polish(points.select("load"), centres)
     finally:
         points.unpersist()
@@ -249,7 +258,7 @@ def num_groups(groups: DataFrame) -> DataFrame:
 
 
 def choose_k(profiles: DataFrame, ks=range(2, 9), n_init: int = N_INIT, seed: int = SEED,
-             max_iter: int = MAX_ITER, parallelism: int = 8) -> DataFrame:
+             max_iter: int = MAX_ITER, parallelism: int = 8, method: str = "batched") -> DataFrame:
     """Sweep cluster counts: cost and silhouette per k, the best silhouette chosen.
 
     The silhouette is MLlib's, over squared Euclidean distances: it needs
@@ -257,33 +266,18 @@ def choose_k(profiles: DataFrame, ks=range(2, 9), n_init: int = N_INIT, seed: in
     every pair of days.
     """
     spark = profiles.sparkSession
+    ks = list(ks)
     points = cached_vectors(profiles)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="group_id",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
-    ks = list(ks)
     try:
-        # Every (k, start) fit goes to one pool, so no k waits for another's slowest start.
-        def fit(job):
-            k, s = job
-            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=1e-6,
-                           featuresCol="features").fit(points)
-            return k, model.summary.trainingCost, s, model
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fits = list(pool.map(fit, [(k, s) for k in ks for s in range(n_init)]))
-
-        def finish(k):
-            mine = [f for f in fits if f[0] == k]
-            full = [f for f in mine if len(f[3].clusterCenters()) == k] or mine
-            best = min(full, key=lambda f: (f[1], f[2]))
-            centres = [list(map(float, c)) for c in best[3].clusterCenters()]
-            centres, stats = polish(points.select("load"), centres)
+        best = best_centres(points, ks, n_init, seed, max_iter, parallelism, method)
+        rows = []
+        for k in ks:
+            centres, stats = polish(points.select("load"), best[k])
             scored = assign(points, list(enumerate(centres)))
             sil = evaluator.evaluate(scored) if len(centres) > 1 else float("nan")
-            return int(k), float(sum(r["cost"] for r in stats)), float(sil)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(finish, ks))
+            rows.append((int(k), float(sum(r["cost"] for r in stats)), float(sil)))
     finally:
         points.unpersist()
     best_k = max(rows, key=lambda r: (-math.inf if math.isnan(r[2]) else r[2], -r[0]))[0]
