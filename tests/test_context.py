@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from loadlens.operators import context as C
 from loadlens.operators import households as H
 from loadlens.plans import context as jobs

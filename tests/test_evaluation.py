@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from loadlens.operators import examples as X
 from loadlens.operators import experiments as Q
 from loadlens.operators import metrics as M

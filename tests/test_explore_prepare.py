@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from loadlens.operators import explore as E
 from loadlens.operators import prepare as R
 from loadlens.plans import explore as jobs

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from sqlcheck import assert_same, duck
 from loadlens.operators import profiles as P
 from loadlens.plans import profiles as jobs
 from loadlens.sources.tables import SCHEMAS
