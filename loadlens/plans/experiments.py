@@ -17,8 +17,9 @@ from loadlens.operators import models as M
 from loadlens.operators import segments as S
 from loadlens.plans.models import features
 from loadlens.plans.segments import profiles
-from loadlens.sources.store import TableStore
-from loadlens.sources.tables import read_table
+from loadlens.plans.training import INPUTS
+from loadlens.sources.store import TableStore, input_fingerprint
+from loadlens.sources.tables import read_table, table_path
 
 KEYS = ["user_id", "date"]
 
@@ -48,7 +49,17 @@ def fitted_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.unionByName(d)
 
 
-def train_experiment(spark: SparkSession, tables_dir: str, name: str = "svm_weekday",
+def experiment_name(spark: SparkSession, tables_dir: str, model_type: str = "svm") -> str:
+    """Default experiment name: the family and a digest of the input tables.
+
+    Registration keeps the first record of a name, so a name is tied to the
+    data it was trained on.
+    """
+    key = input_fingerprint(spark, [table_path(tables_dir, n) for n in INPUTS])
+    return f"{model_type}_weekday_{key[:8]}"
+
+
+def train_experiment(spark: SparkSession, tables_dir: str, name: str | None = None,
                      model_type: str = "svm", run_ts: dt.datetime | None = None) -> DataFrame:
     """Train a model family on the examples, save it, and register dataset and model records.
 
@@ -57,6 +68,7 @@ def train_experiment(spark: SparkSession, tables_dir: str, name: str = "svm_week
     on the assembled features.  Returns the registered model rows.
     """
     store = TableStore(spark)
+    name = name or experiment_name(spark, tables_dir, model_type)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     ex = features(spark, tables_dir)
     train = ex.where(F.col("split") == "train")
@@ -116,10 +128,11 @@ def train_experiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_experiment(spark, tables_dir)
 
 
-def evaluate_experiment(spark: SparkSession, tables_dir: str, name: str = "svm_weekday"
+def evaluate_experiment(spark: SparkSession, tables_dir: str, name: str | None = None
                         ) -> DataFrame:
     """Score the test examples with the newest stored model of a name and log the scores."""
     store = TableStore(spark)
+    name = name or experiment_name(spark, tables_dir, "svm")
     if not store.versions("model_catalog"):
         train_experiment(spark, tables_dir, name)
     catalog = store.read("model_catalog")
