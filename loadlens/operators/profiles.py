@@ -269,6 +269,20 @@ def retention_funnel(readings: DataFrame, slot_minutes: int = SLOT_MINUTES,
     return retention_from_days(observed_days(readings, slot_minutes, channel, limit, max_missing))
 
 
+def load_factor(profiles: DataFrame) -> DataFrame:
+    """Per clean day: load factor (mean / peak watts) and the hour the peak starts.
+
+    The mean of a day is its energy over 24 hours; the peak hour is that of
+    the first slot holding the peak.  A day with a zero peak has no factor.
+    """
+    slots_per_hour = F.size("load") / 24
+    first_peak = F.array_position("load", F.col("max_load")) - 1
+    return profiles.select(
+        "user_id", "date",
+        F.try_divide(F.col("total_load") / 24.0, F.col("max_load")).alias("load_factor"),
+        (first_peak / slots_per_hour).cast("int").alias("peak_hour"))
+
+
 # Reference SQL (DuckDB) over the stored tables, used by the tests as an
 # independent statement of the profile queries.  Integer hundredths and
 # explicit half-even arithmetic mirror the exact rounding rule.
@@ -403,3 +417,10 @@ SELECT user_id, channel_id, report_time,
             WHEN w > 10000 THEN 'over_limit' END AS reason
 FROM meter_readings
 """
+
+LOAD_FACTOR_SQL = PROFILES_CTE + """
+SELECT user_id, date,
+       CASE WHEN max_load = 0 THEN NULL ELSE total_load / 24.0 / max_load END AS load_factor,
+       CAST((list_position(load, max_load) - 1) // 4 AS INTEGER) AS peak_hour
+FROM profiles
+"""

@@ -103,3 +103,8 @@ def hourly_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed household-days entering and leaving each cleaning stage."""
     return P.retention_funnel(readings(spark, tables_dir))
+
+
+def load_factor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load factor and peak hour of each clean household-day."""
+    return P.load_factor(P.load_profiles(readings(spark, tables_dir)))

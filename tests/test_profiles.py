@@ -21,6 +21,7 @@ QUERIES = [
     (jobs.hourly_load_job, P.HOURLY_LOAD_SQL),
     (jobs.retention_funnel_job, P.RETENTION_FUNNEL_SQL),
     (jobs.normalize_readings_job, P.NORMALIZE_READINGS_SQL),
+    (jobs.load_factor_job, P.LOAD_FACTOR_SQL),
 ]
 
 
@@ -107,3 +108,10 @@ def test_order_and_partitioning_do_not_matter(spark, sf001):
     a = sorted(P.load_profiles(raw).collect())
     b = sorted(P.load_profiles(raw.repartition(13).orderBy(F.rand(7))).collect())
     assert a == b
+
+
+def test_load_factor_hand_case(spark):
+    vals = {s: (400.0 if 40 <= s < 44 else 100.0) for s in range(96)}
+    days = P.load_profiles(_readings(spark, _day(1, dt.date(2018, 8, 15), vals)))
+    row = P.load_factor(days).first()
+    assert row["peak_hour"] == 10 and abs(row["load_factor"] - (100 * 92 + 400 * 4) / 96 / 400) < 1e-12
