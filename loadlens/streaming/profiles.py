@@ -34,6 +34,7 @@ from loadlens.sources.tables import SCHEMAS
 
 BATCH_PREFIX = "batch="
 ATTEMPT_PREFIX = "attempt="
+UPTO_PREFIX = "upto="
 
 
 def _committed_batches(spark: SparkSession, table_dir: str,
@@ -59,6 +60,36 @@ def _committed_batches(spark: SparkSession, table_dir: str,
     return out
 
 
+def _latest_compaction(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """The newest committed compaction ``(upto batch, path)``, if any."""
+    fs, jpath, jvm = _fs_and_path(spark, table_dir)
+    if not fs.exists(jpath):
+        return None
+    found = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(UPTO_PREFIX)):
+            continue
+        attempts = sorted(
+            a.getPath().getName() for a in fs.listStatus(st.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            found.append((int(name[len(UPTO_PREFIX):]), f"{table_dir}/{name}/{attempts[0]}"))
+    return max(found) if found else None
+
+
+def _sources(spark: SparkSession, state_dir: str, table: str, up_to: int | None = None
+             ) -> list[str]:
+    """Paths to read for a table: its newest compaction, then the batches after it."""
+    base = _latest_compaction(spark, f"{state_dir}/compacted_{table}")
+    paths = _committed_batches(spark, f"{state_dir}/{table}", up_to)
+    if base is None:
+        return paths
+    upto, path = base
+    later = [p for p in paths if int(p.split(BATCH_PREFIX)[1].split("/")[0]) > upto]
+    return [path] + later
+
+
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     path = f"{table_dir}/{BATCH_PREFIX}{batch_id}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
@@ -109,11 +140,12 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
     spark = batch.sparkSession
     partial_dir, day_dir = f"{state_dir}/partials", f"{state_dir}/day_versions"
     _write_batch(slot_partials(batch, slot_minutes), partial_dir, batch_id)
-    paths = _committed_batches(spark, partial_dir, up_to=batch_id)
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(*paths)
-    mine = spark.read.schema(PARTIAL_SCHEMA).parquet(paths[-1]) if paths else None
-    if mine is None:
+    paths = _sources(spark, state_dir, "partials", up_to=batch_id)
+    own = _committed_batches(spark, partial_dir, up_to=batch_id)
+    if not own or not own[-1].startswith(f"{partial_dir}/{BATCH_PREFIX}{batch_id}/"):
         return
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(*paths)
+    mine = spark.read.schema(PARTIAL_SCHEMA).parquet(own[-1])
     keys = mine.select("user_id", "date").distinct()
     dates = [r[0] for r in keys.select("date").distinct().collect()]
     partials = partials.where(F.col("date").isin(dates))
@@ -136,7 +168,7 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_t
 
 def current_day_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest version of every user-day, tombstones removed."""
-    paths = _committed_batches(spark, f"{state_dir}/day_versions")
+    paths = _sources(spark, state_dir, "day_versions")
     if not paths:
         return spark.createDataFrame([], DAY_SCHEMA).select(
             "day_key", "user_id", "date", "load", "max_load", "min_load", "total_load")
@@ -147,3 +179,29 @@ def current_day_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
     return (latest.where(F.col("v.clean"))
             .select("v.day_key", "user_id", "date", "v.load", "v.max_load", "v.min_load",
                     "v.total_load"))
+
+
+def compact(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold all committed batches into one compaction of partials and of day versions.
+
+    Later batches and readers start from the newest compaction instead of
+    every batch since the start; nothing is deleted.  Run it between stream
+    runs.  Returns the last batch folded in, or None when there is nothing.
+    """
+    days = _committed_batches(spark, f"{state_dir}/day_versions")
+    if not days:
+        return None
+    upto = int(days[-1].split(BATCH_PREFIX)[1].split("/")[0])
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(
+        *_sources(spark, state_dir, "partials", up_to=upto))
+    folded = (partials.groupBy("user_id", "date", "slot")
+              .agg(F.sum("su").alias("su"), F.sum("n").alias("n")))
+    versions = spark.read.schema(DAY_SCHEMA).parquet(*_sources(spark, state_dir, "day_versions"))
+    latest = (versions.groupBy("user_id", "date")
+              .agg(F.max_by(F.struct(*[c for c in versions.columns if c not in ("user_id", "date")]),
+                            F.col("batch")).alias("v"))
+              .select("user_id", "date", "v.*").select(*versions.columns))
+    stamp = f"{UPTO_PREFIX}{upto}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+    folded.write.mode("errorifexists").parquet(f"{state_dir}/compacted_partials/{stamp}")
+    latest.write.mode("errorifexists").parquet(f"{state_dir}/compacted_day_versions/{stamp}")
+    return upto
