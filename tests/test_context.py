@@ -98,3 +98,17 @@ def test_billing_latest_correction_wins(spark):
     got = {r["user_id"]: r for r in H.billing_pivot(bills).collect()}
     assert got[1]["issue_1"] == 120.0 and got[1]["issue_2"] is None
     assert got[2]["issue_6"] == -5.0 and got[2]["issue_1"] is None
+
+
+def test_city_mean_averages_each_attribute_alone(spark):
+    # Made-up stations for the test: two in one city, one report missing its temperature.
+    t = dt.datetime(2018, 8, 1, 5)
+    rows = [("A市-北", t, 10.0, 50.0), ("A市-南", t, None, 70.0),
+            ("A市-北", t + dt.timedelta(hours=1), 20.0, 60.0),
+            ("A市-南", t + dt.timedelta(hours=1), 30.0, 80.0)]
+    w = spark.createDataFrame(rows, "area string, report_time timestamp_ntz, temperature double, "
+                                    "humidity double")
+    got = {r["report_time"].hour: r for r in C.city_weather_mean(w).collect()}
+    # Scaled per city: temperature 10..30, humidity 50..80.
+    assert got[5]["temperature"] == 0.0 and abs(got[5]["humidity"] - (0 + 20 / 30) / 2) < 1e-12
+    assert abs(got[6]["temperature"] - 0.75) < 1e-12
