@@ -116,8 +116,10 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
           .select("user_id", "date", "user_vec", "tax_vec", "weather_vec", "label"))
     ex = X.valid_examples(ex)
     if by_users:
+        # The join strategy is left to AQE, which broadcasts the list only when its
+        # measured size is under the broadcast threshold.
         flagged = test_users.withColumn("_t", F.lit(True))
-        ex = (ex.join(F.broadcast(flagged), "user_id", "left")
+        ex = (ex.join(flagged, "user_id", "left")
               .withColumn("split", F.when(F.col("_t"), "test").otherwise("train")).drop("_t"))
     else:
         ex = C.time_split(ex.withColumn("report_time", F.col("date").cast("timestamp_ntz")),
