@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import decontaminate, simhash, substring_dedup, subwords, toxicity
+from loadlens.llm import (chat, decontaminate, simhash, substring_dedup, subwords, topk, toxicity,
+                          url_filter, warc)
 from loadlens.sources.tables import read_table
 
 
@@ -45,3 +49,72 @@ def subword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subwords.decode(subwords.encode(docs, vocabulary), vocabulary).select(
         "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
         F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five with the highest integer inner product."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    parts = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.where(F.col("embedding").isNotNull() & finite).select(
+        "vec_id", F.transform(parts, lambda x: F.floor(x * 256).cast("long")).alias("vector"))
+    return topk.top_k(rows.where("vec_id % 50 = 0"), rows, k=5).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page into WARC bundles and list what the bundles hold."""
+    bundles = warc.write_bundles(read_table(spark, tables_dir, "pages"))
+    return warc.read_bundles(bundles).select("page_id", "payload_bytes", "payload_digest",
+                                             "record_type", "refers_to")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and digest turns and loss texts per conversation."""
+
+    def run(batches):
+        held, state = None, None
+
+        def row():
+            return (held[0], state["n"], state["turns"].hexdigest(), state["loss_n"],
+                    state["loss"].hexdigest(), state["chars"])
+
+        for batch in batches:
+            rows = []
+            for conv_id, formatted, spans in zip(*[batch.column(c).to_pylist()
+                                                   for c in ("conv_id", "formatted", "loss_spans")]):
+                if held != (conv_id,):
+                    if held:
+                        rows.append(row())
+                    held = (conv_id,)
+                    state = {"n": 0, "loss_n": 0, "chars": 0, "turns": hashlib.sha256(), "loss": hashlib.sha256()}
+                state["chars"] += len(formatted)
+                for role, text in chat.parse_turns(formatted):
+                    state["n"] += 1
+                    state["turns"].update(f"{role}\n{text}\n".encode())
+                for text in chat.loss_texts(formatted, spans):
+                    state["loss_n"] += len(text)
+                    state["loss"].update(text.encode())
+            yield as_batch(rows)
+        if held:
+            yield as_batch([row()])
+
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def as_batch(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds)],
+                                          names=columns)
+
+    return chat.format_conversations(turns).mapInArrow(
+        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+             "formatted_chars long")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by five rules and by its words."""
+    rules = spark.createDataFrame(
+        [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+         ("net", "/es/", "block"), ("net", "/fr/", "block")], "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")

@@ -44,6 +44,7 @@ def present(texts: list[bytes], lengths: tuple[int, ...],
     joined = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
     start = np.cumsum([0, *[len(t) + 1 for t in texts]])
     codes = joined.astype(np.uint32) + np.uint32(1)
+    kind = np.uint32 if len(texts) <= 1 << (32 - SLOTS_LOG2) else np.uint64  # short numbers sort faster
     found = []
     for n in lengths:
         m = len(codes) - n + 1
@@ -63,9 +64,10 @@ def present(texts: list[bytes], lengths: tuple[int, ...],
         doc = np.searchsorted(start, at, side="right") - 1
         whole = at + n <= start[np.minimum(doc + 1, len(start) - 1)] + 1
         at, doc = at[whole], doc[whole]
-        found.append((doc.astype(np.int64) << 32) | slot[at].astype(np.int64))
-    pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+        found.append((doc.astype(kind) << kind(SLOTS_LOG2)) | slot[at].astype(kind))
+    pairs = np.sort(np.concatenate(found)) if found else np.zeros(0, kind)
+    pairs = pairs[np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))]
+    return (pairs >> kind(SLOTS_LOG2)).astype(np.int64), (pairs & kind((1 << SLOTS_LOG2) - 1)).astype(np.int64)
 
 
 def _counts(sample: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
@@ -138,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
 
     def vectors(batches):
         column_of = _column_of(slots)
-        for table in text_groups(batches):
+        for table in text_groups(batches, size=1 << 20):
             doc, col = present(utf8(table.column("text")), lengths, column_of)
             cut = np.searchsorted(doc, np.arange(table.num_rows + 1))
             y = table.column("toxic").to_pylist()
