@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from loadlens.session import new_run_id, work_dir
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import (chat, decontaminate, simhash, substring_dedup, subwords, topk, toxicity,
-                          url_filter, warc)
+from loadlens.llm import (chat, decontaminate, simhash, substring_dedup, subwords, suffix_dedup, topk,
+                          toxicity, url_filter, warc)
 from loadlens.sources.tables import read_table
 
 
@@ -118,3 +118,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
          ("net", "/es/", "block"), ("net", "/fr/", "block")], "host string, path string, verdict string")
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

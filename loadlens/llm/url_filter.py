@@ -109,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     places = saved(rule_for(url_parts(pages.select("url")).select("host", "path").distinct(), rules), "url_rules")
     names = places.select("host", F.explode(F.split("host", r"[^\p{L}\p{N}]+")).alias("name")).distinct()
-    split = segment_names(names.select("name"), word_counts(pages))
+    split = segment_names(names.select("name"), saved(word_counts(pages), "word_counts"))
     host_words = names.join(split, "name").select("host", F.explode("words").alias("token"))
     path_words = places.select("host", "path", F.explode(F.split(F.lower("path"), r"[^\p{L}\p{N}]+")).alias("token"))
     tokens = saved(places.select("host", "path").join(host_words, "host").select("host", "path", "token")
