@@ -112,7 +112,7 @@ def tax_vectors(tax: DataFrame, years=TAX_YEARS, attributes=TAX_ATTRIBUTES) -> D
     """
     years = sorted(years)
     keys = ["city", "district"]
-    stats = fit_min_max(tax.where(F.col("year").isin(years)), keys, list(attributes))
+    stats = fit_min_max(tax, keys, list(attributes))
     totals = apply_min_max(tax_totals(tax).where(F.col("year").isin(years)).select(
         *keys, "year", *attributes), stats, keys, list(attributes))
     per_year = totals.groupBy(*keys, "year").agg(*[F.avg(a).alias(a) for a in attributes])

@@ -15,7 +15,6 @@ from loadlens.functions.keys import iso_weekday
 from loadlens.operators.prepare import random_split
 
 VECTORS = ["user_vec", "tax_vec", "weather_vec"]
-MAX_TEST_USERS = 1_000_000
 
 
 def top_users_per_group(groups: DataFrame, n: int = 2) -> DataFrame:
@@ -36,15 +35,10 @@ def top_users_per_group(groups: DataFrame, n: int = 2) -> DataFrame:
 def user_holdout(meters: DataFrame, test_users: DataFrame) -> DataFrame:
     """``split`` per meter row: 'test' for listed users, else 'train'.
 
-    The list is reduced to distinct ids and its size checked before it is
-    broadcast.
+    The join strategy is left to Spark, which measures the list's size.
     """
-    ids = test_users.select("user_id").distinct()
-    n = ids.count()
-    if n > MAX_TEST_USERS:
-        raise ValueError(f"{n} test users is more than the broadcast limit {MAX_TEST_USERS}")
-    flagged = ids.withColumn("_test", F.lit(True))
-    return (meters.join(F.broadcast(flagged), "user_id", "left")
+    flagged = test_users.select("user_id").distinct().withColumn("_test", F.lit(True))
+    return (meters.join(flagged, "user_id", "left")
             .withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
             .drop("_test"))
 
@@ -55,15 +49,19 @@ def labelled_users(meters: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def weekday_label_join(groups: DataFrame, places: DataFrame, day_vectors: DataFrame) -> DataFrame:
-    """One example per household and weather date of its place whose weekday has a group."""
-    per_user = places.select("user_id", "place").join(
+    """One example per row of ``places`` and weather date of its place whose weekday has a group.
+
+    Further columns of ``places``, such as an address key, are kept.
+    """
+    extra = [c for c in places.columns if c not in ("user_id", "place", "level")]
+    per_user = places.select("user_id", "place", *extra).join(
         day_vectors.select("place", "date", "weather_vec"), "place")
     g = groups.select("user_id", F.col("week_id").cast("int").alias("week_id"),
                       F.col("group_id").cast("int").alias("label"))
     return (per_user.withColumn("week_id", iso_weekday("date"))
             .join(g, ["user_id", "week_id"])
             .select(F.col("user_id").cast("long").alias("user_id"), "date", "week_id", "label",
-                    "weather_vec"))
+                    "weather_vec", *extra))
 
 
 def common_lengths(examples: DataFrame, vectors=VECTORS) -> dict[str, int]:

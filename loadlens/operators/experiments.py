@@ -40,6 +40,22 @@ def catalog_query(models: DataFrame, evaluations: DataFrame, model_id: int | Non
                     "f1", "accuracy"))
 
 
+def _listing(rows: DataFrame, key: str, value: int | None) -> DataFrame:
+    """Rows with ``created`` to the minute in place of created_at, for one key or all."""
+    rows = rows if value is None else rows.where(F.col(key) == value)
+    return rows.withColumn("created", F.date_format("created_at", "yyyy-MM-dd HH:mm")).drop("created_at")
+
+
+def dataset_listing(datasets: DataFrame, dataset_id: int | None = None) -> DataFrame:
+    """Registered example sets with their period."""
+    return _listing(datasets.drop("state_path"), "dataset_id", dataset_id)
+
+
+def evaluation_listing(evaluations: DataFrame, model_id: int | None = None) -> DataFrame:
+    """Logged test scores, also of models that no longer exist."""
+    return _listing(evaluations, "model_id", model_id)
+
+
 def model_key(type_col: str = "model_type") -> F.Column:
     """Registration key: name, plus the group for grouped model types."""
     grouped = F.col(type_col).isin(GROUPED_TYPES)

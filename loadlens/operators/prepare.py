@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadlens.operators.quantiles import exact_quantiles
+
 from loadlens.operators.explore import numeric_columns
 
 MAX_VOCABULARY = 10_000
@@ -53,9 +55,10 @@ def _clean(df: DataFrame, c: str) -> F.Column:
 
 
 def fit_fill(df: DataFrame, columns: list[str], how: str = "mean") -> dict[str, float | None]:
-    """Column means or exact medians over non-null values (one aggregate pass)."""
-    agg = F.avg if how == "mean" else (lambda v: F.percentile(v, 0.5))
-    row = df.agg(*[agg(_clean(df, c)).alias(c) for c in columns]).first()
+    """Column means or exact medians over non-null values."""
+    if how != "mean":
+        return {c: q[0] for c, q in exact_quantiles(df, {c: _clean(df, c) for c in columns}, [0.5]).items()}
+    row = df.agg(*[F.avg(_clean(df, c)).alias(c) for c in columns]).first()
     return {c: row[c] for c in columns}
 
 
@@ -170,9 +173,10 @@ def standardize(df: DataFrame, methods: dict[str, str], fit: DataFrame | None =
     for c in cols:
         v = _clean(src, c)
         aggs += [F.avg(v).alias(f"{c}_mean"), F.stddev_samp(v).alias(f"{c}_std"),
-                 F.percentile(v, 0.5).alias(f"{c}_median"), F.min(v).alias(f"{c}_min"),
+                 F.min(v).alias(f"{c}_min"),
                  (F.max(v) - F.min(v)).alias(f"{c}_range")]
     s = src.agg(*aggs).first().asDict()
+    medians = fit_fill(src, cols, "median")
     out = []
     for c in df.columns:
         if c not in methods:
@@ -191,7 +195,7 @@ def standardize(df: DataFrame, methods: dict[str, str], fit: DataFrame | None =
             raise ValueError(f"unknown method {methods[c]!r}")
         out.append(scaled.alias(c))
     report = df.sparkSession.createDataFrame(
-        [(c, methods[c], s[f"{c}_mean"], s[f"{c}_std"], s[f"{c}_median"]) for c in cols],
+        [(c, methods[c], s[f"{c}_mean"], s[f"{c}_std"], medians[c]) for c in cols],
         "column string, method string, mean double, std double, median double")
     return df.select(*out), report
 

@@ -65,7 +65,7 @@ def _renumber(centres: list[list[float]]) -> list[list[float]]:
     return sorted(centres, key=lambda c: (sum(c), tuple(c)))
 
 
-def polish(points: DataFrame, centres: list[list[float]], max_steps: int = 100,
+def polish(points: DataFrame, centres: list[list[float]], max_steps: int = MAX_ITER,
            rel_tol: float = REL_TOL) -> tuple[list[list[float]], list]:
     """Lloyd steps from ``centres`` until each centre is the mean of its days.
 
@@ -84,6 +84,8 @@ def polish(points: DataFrame, centres: list[list[float]], max_steps: int = 100,
         if done:
             break
         centres = _renumber([means[g] for g in sorted(means)])
+    else:
+        raise RuntimeError(f"k-means has no fixed point after {max_steps} steps")
     rows = [{"group_id": g, "n_days": int(n), "cost": float(sse)}
             for g, (n, sse, _) in sorted(stats.items())]
     return centres, rows

@@ -137,6 +137,16 @@ def catalog_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            read_table(spark, tables_dir, "evaluation_records"))
 
 
+def dataset_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered example set."""
+    return Q.dataset_listing(read_table(spark, tables_dir, "dataset_catalog"))
+
+
+def evaluation_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged test score."""
+    return Q.evaluation_listing(read_table(spark, tables_dir, "evaluation_records"))
+
+
 # Reference SQL (DuckDB) over the stored tables.
 LABELLED_CTE = WEEKDAY_CTE + """
 , labelled AS (

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.operators import demand as D
 from loadlens.operators import profiles as P
 from loadlens.sources.store import TableStore
 from loadlens.sources.tables import read_table
@@ -108,3 +109,16 @@ def retention_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_factor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load factor and peak hour of each clean household-day."""
     return P.load_factor(P.load_profiles(readings(spark, tables_dir)))
+
+
+def district_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand curve, peak and coincidence of every district and day."""
+    return D.district_demand(P.load_profiles(readings(spark, tables_dir)),
+                             read_table(spark, tables_dir, "ami_meters"))
+
+
+def cooling_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response of every household's daily energy to the outdoor temperature."""
+    return D.cooling_response(P.load_profiles(readings(spark, tables_dir)),
+                              read_table(spark, tables_dir, "ami_meters"),
+                              read_table(spark, tables_dir, "weather_obs"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.operators import profiles as P
 from loadlens.operators import segments as S
 from loadlens.plans.profiles import readings, write_day_profiles
-from loadlens.sources.store import TableStore
+from loadlens.sources.store import TableStore, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,12 @@ def group_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of labelled days in each group under the planted shapes."""
-    return S.group_share(label_days_job(spark, tables_dir))
+    return S.group_share(S.assign(profiles(spark, tables_dir), S.collect_centroids(S.ideal_shapes(spark))))
+
+
+def num_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of different groups among household-weekdays under the planted shapes."""
+    return assign_weekday_group_job(spark, tables_dir).agg(F.count_distinct("group_id").alias("num_groups"))
 
 
 def choose_k_job(spark: SparkSession, tables_dir: str, ks=range(2, 9),
@@ -125,21 +130,23 @@ def segment_households_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", "week_id", "group_id")
 
 
-def stored_centroids(spark: SparkSession, tables_dir: str, model_name: str = "kmeans_k3",
-                     store: TableStore | None = None) -> DataFrame:
+def stored_centroids(spark: SparkSession, tables_dir: str, model_name: str = "kmeans_k3") -> DataFrame:
     """Centres of the newest stored clustering model of a name.
 
-    The model catalog names the newest version; its centres are read from
-    the store's ``models/<name>`` table.  When the store holds no centres
-    for that name, the planted shapes stand in, so that scoring still runs.
+    The model catalog names the newest version and the path of its centres (a
+    relative path lies below the tables folder).  When nothing is stored at
+    that path, the planted shapes stand in, so that scoring still runs.
     """
     from loadlens.operators.experiments import latest_model
     from loadlens.sources.tables import read_table
-    store = store or TableStore(spark)
     newest = (latest_model(read_table(spark, tables_dir, "model_catalog"))
               .where(F.col("name") == model_name).first())
-    if newest is not None and store.versions(f"models/{model_name}"):
-        return store.read(f"models/{model_name}").select("group_id", "load")
+    if newest is not None and newest["path"]:
+        path = newest["path"]
+        if "://" not in path and not path.startswith("/"):
+            path = f"{tables_dir.rstrip('/')}/{path}"
+        if path_exists(spark, path):
+            return spark.read.parquet(path).select("group_id", "load")
     log.info("no stored centres for %s; using the planted shapes", model_name)
     return S.ideal_shapes(spark)
 
@@ -153,7 +160,7 @@ def refresh_groups_job(spark: SparkSession, tables_dir: str, model_name: str = "
     """
     from loadlens.plans.context import households as household_table
     store = TableStore(spark)
-    centres = stored_centroids(spark, tables_dir, model_name, store)
+    centres = stored_centroids(spark, tables_dir, model_name)
     store.write("households", household_table(spark, tables_dir))
     homes = store.read("households").select("user_id").distinct()
     raw = readings(spark, tables_dir).join(homes, "user_id", "left_semi")

@@ -18,7 +18,7 @@ import datetime as dt
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import context as C
@@ -50,8 +50,8 @@ def fitted_groups(spark: SparkSession, tables_dir: str, k: int = S.K, n_init: in
 
 
 def household_vectors(households: DataFrame, train_users: DataFrame,
-                      features=HOUSEHOLD_FEATURES) -> DataFrame:
-    """``user_vec`` per user: features filled with the training mean, then min-max scaled.
+                      features=HOUSEHOLD_FEATURES, key: str = "user_id") -> DataFrame:
+    """``user_vec`` per ``key``: features filled with the training mean, then min-max scaled.
 
     Both statistics come from the training households (filling with the mean
     leaves min and max unchanged, so one aggregate pass fits both); a
@@ -62,7 +62,7 @@ def household_vectors(households: DataFrame, train_users: DataFrame,
     feats = list(features)
     train = households.join(train_users, "user_id", "left_semi")
     stats = R.fit_vector_stats(train, feats)
-    return households.select("user_id", R.scaled_vector(feats, stats).alias("user_vec"))
+    return households.select(key, R.scaled_vector(feats, stats).alias("user_vec"))
 
 
 def weather_vectors(weather: DataFrame, train_until: dt.date | None, humidity: bool = False,
@@ -72,7 +72,9 @@ def weather_vectors(weather: DataFrame, train_until: dt.date | None, humidity: b
     Scaling statistics come from days before ``train_until`` when given.
     """
     lo, hi = weather.agg(F.min(F.to_date("report_time")), F.max(F.to_date("report_time"))).first()
-    inside = C.weather_window(weather, lo, hi, humidity=True)
+    one = dt.timedelta(days=1)
+    # the window leaves its bounds out, and every stored date is wanted
+    inside = C.weather_window(weather, lo and lo - one, hi and hi + one, humidity=True)
     smooth = C.rolling_median(inside, width=width)
     fit = smooth if train_until is None else smooth.where(F.to_date("report_time") < F.lit(train_until))
     areas, _ = C.group_min_max(smooth, ["area"], fit=fit)
@@ -86,6 +88,12 @@ def weather_vectors(weather: DataFrame, train_until: dt.date | None, humidity: b
             .unionByName(C.weather_day_vector(cities, place="city", humidity=humidity)))
 
 
+def home_key() -> Column:
+    """A household at one address: user, city and district as text, nulls kept apart."""
+    return F.concat_ws("\x1f", "user_id", *[F.coalesce(c, F.lit("\0"))
+                                            for c in ("location_city", "location_area")])
+
+
 def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
                    test_per_group: int = 2, days: int = 30, humidity: bool = False,
                    k: int = S.K, n_init: int = S.N_INIT) -> DataFrame:
@@ -94,10 +102,14 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
         return read_table(spark, tables_dir, name)
 
     _, groups = fitted_groups(spark, tables_dir, k, n_init)
-    meters = t("ami_meters")
+    # a household that moved has a row per address, each with that district's tax and weather
+    meters = t("ami_meters").select("user_id", "location_city", "location_area").distinct()
     households = H.household_join(meters, t("customer_profiles"), t("appliance_counts"),
                                   t("power_bills"))
-    households = X.labelled_users(households, groups)
+    households = R.one_hot(households.withColumn("dwelling", F.lower(F.trim("dwelling_type"))), "dwelling")
+    features = HOUSEHOLD_FEATURES + [c for c in households.columns if c.startswith("dwelling_")
+                                     and c != "dwelling_type"]
+    households = X.labelled_users(households, groups).withColumn("home", home_key())
     weather = t("weather_obs")
     if by_users:
         test_users = X.top_users_per_group(groups, test_per_group).select("user_id").distinct()
@@ -108,11 +120,14 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
         cut = hi + dt.timedelta(days=1) - dt.timedelta(days=days)
         test_users = None
         train_users = households.select("user_id").distinct()
-    users = household_vectors(households, train_users)
-    tax = C.tax_join(meters, C.tax_ingest(t("tax_statistics"))).select("user_id", "tax_vec")
-    places = C.weather_fallback_join(meters, weather)
+    users = household_vectors(households, train_users, features, key="home")
+    homes = meters.select("user_id", home_key().alias("home"))
+    addressed = meters.withColumn("user_id", home_key())
+    tax = C.tax_join(addressed, C.tax_ingest(t("tax_statistics"))).select(F.col("user_id").alias("home"), "tax_vec")
+    places = C.weather_fallback_join(addressed, weather).select(F.col("user_id").alias("home"), "place").join(
+        homes, "home")
     labelled = X.weekday_label_join(groups, places, weather_vectors(weather, cut, humidity))
-    ex = (labelled.join(users, "user_id").join(tax, "user_id")
+    ex = (labelled.join(users, "home").join(tax, "home")
           .select("user_id", "date", "user_vec", "tax_vec", "weather_vec", "label"))
     ex = X.valid_examples(ex)
     if by_users:

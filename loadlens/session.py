@@ -47,6 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             return current.rstrip("/")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local = warehouse.startswith(("file:", "/"))
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share: "
+                             f"the warehouse {warehouse} may be local to the driver")
         path = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
         return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -110,8 +110,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         if not fs.exists(jpath):
             parts.append(f"{p}:missing")
             continue
-        for st in fs.listStatus(jpath):
-            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+        found, files = [], fs.listFiles(jpath, True)
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
