@@ -24,10 +24,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Number of buckets that keeps each one small: it grows with the input's partitions."""
+def bucket_count(df: DataFrame, per_shuffle: int = 1, per_input: int = 1) -> int:
+    """So many buckets per partition of the shuffle, or of the input if that gives more."""
     shuffles = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * shuffles, 4 * df.rdd.getNumPartitions())
+    return max(per_shuffle * shuffles, per_input * df.rdd.getNumPartitions())
 
 
 def without(df: DataFrame, *names: str) -> DataFrame:

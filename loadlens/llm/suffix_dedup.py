@@ -243,7 +243,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if not 2 * ANCHOR <= window <= ANCHOR + 63:
         raise ValueError(f"window must be {2 * ANCHOR} to {ANCHOR + 63} bytes")
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, per_shuffle=2, per_input=4)  # merged strings take more memory than keys
     docs = docs.select("doc_id", "text", R.document_bucket(F.col("doc_id"), buckets).alias("__bucket"))
 
     def anchors(batches):
