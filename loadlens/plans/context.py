@@ -52,13 +52,18 @@ def bill_range_scan_job(spark: SparkSession, tables_dir: str, start: str | None
     return H.bill_range_scan(_t(spark, tables_dir, "power_bills"), start, end)
 
 
+# Stored table that each part of the intake survey replaces.
+SURVEY_TABLES = {"meters": "ami_meters", "customers": "customer_profiles",
+                 "appliances": "appliance_counts", "bills": "power_bills"}
+
+
 def survey_upload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the intake survey and replace the meters, customers, appliances and bills tables."""
     parts = H.survey_parts(_t(spark, tables_dir, "household_survey"))
     store = TableStore(spark)
     for name, df in parts.items():
-        store.write(f"survey_{name}", df)
-    return store.read("survey_bills")
+        store.write(SURVEY_TABLES[name], df)
+    return store.read(SURVEY_TABLES["bills"])
 
 
 def split_by_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

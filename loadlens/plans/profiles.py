@@ -64,15 +64,13 @@ def load_profiles_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings with a reason for each unusable one.
 
-    One write, partitioned by ``quarantined``, stores the usable readings
-    (``quarantined=false``) and the set-aside rows with their reason
-    (``quarantined=true``) from a single scan; the returned frame is every row.
+    Writes the usable readings to ``normalized_readings`` and the others, with
+    their reason, to ``quarantined_readings``; the returned frame is every row.
     """
     store = TableStore(spark)
     typed = P.normalize_readings(readings(spark, tables_dir))
-    store.write("normalized_readings",
-                typed.withColumn("quarantined", F.col("reason").isNotNull()),
-                partition_by=["quarantined"])
+    store.write("normalized_readings", typed.where("reason is null").drop("reason"))
+    store.write("quarantined_readings", typed.where("reason is not null"))
     return typed
 
 
