@@ -67,8 +67,8 @@ def register_models(catalog: DataFrame, new: DataFrame, order: str = "seq") -> D
     """The catalog after inserting new records whose key is not taken.
 
     ``new`` carries ``name, model_type, group_id, created_at`` and an
-    ``order`` column; among new records with one key the first wins.  The
-    catalog's other columns are null for inserted rows.
+    ``order`` column; among new records with one key the first wins.  Other
+    columns of the catalog are taken over where ``new`` has them, else null.
     """
     stored_keys = catalog.select(model_key().alias("_k")).distinct()
     firsts = (new.withColumn("_k", model_key())
@@ -77,15 +77,10 @@ def register_models(catalog: DataFrame, new: DataFrame, order: str = "seq") -> D
     fresh = firsts.join(stored_keys, "_k", "left_anti")
     top = catalog.agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
     w = Window.orderBy(order, "_k")
-    inserted = fresh.select(
-        (F.lit(top) + F.row_number().over(w)).cast("long").alias("model_id"),
-        "name", "model_type", F.col("group_id").cast("int"),
-        F.col("created_at").cast("timestamp_ntz"))
-    full = inserted
-    for f in catalog.schema.fields:
-        if f.name not in inserted.columns:
-            full = full.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return catalog.unionByName(full.select(*catalog.columns))
+    inserted = fresh.withColumn("model_id", F.lit(top) + F.row_number().over(w))
+    return catalog.unionByName(inserted.select(*[
+        (F.col(f.name) if f.name in inserted.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in catalog.schema.fields]))
 
 
 def register_datasets(catalog: DataFrame, new: DataFrame, order: str = "seq") -> DataFrame:

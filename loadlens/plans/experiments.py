@@ -7,17 +7,20 @@ import datetime as dt
 import numpy as np
 from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.feature import PCAModel, StandardScalerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import context as C
 from loadlens.operators import experiments as Q
 from loadlens.operators import metrics as MT
 from loadlens.operators import models as M
+from loadlens.operators import nn
 from loadlens.operators import segments as S
+from loadlens.operators.anomaly import anomaly_flag
 from loadlens.plans.models import features
 from loadlens.plans.segments import profiles
 from loadlens.plans.training import INPUTS
+from loadlens.session import new_run_id
 from loadlens.sources.store import TableStore, input_fingerprint
 from loadlens.sources.tables import read_table, table_path
 
@@ -59,68 +62,113 @@ def experiment_name(spark: SparkSession, tables_dir: str, model_type: str = "svm
     return f"{model_type}_weekday_{key[:8]}"
 
 
+def stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The newest written version of a catalog or log, or the given table before the first."""
+    store = TableStore(spark)
+    return store.read(name) if store.versions(name) else read_table(spark, tables_dir, name)
+
+
+def _save_networks(spark: SparkSession, path: str, weights: dict[int, np.ndarray], widths: list[int]) -> None:
+    rows = [(int(g), [float(x) for x in w], list(widths)) for g, w in weights.items()]
+    spark.createDataFrame(rows, "group_id int, weights array<double>, widths array<int>").write.parquet(path)
+
+
+def load_networks(spark: SparkSession, path: str) -> tuple[dict[int, np.ndarray], list[int]]:
+    """Stored network weights per group (-1: all groups), and their layer widths."""
+    rows = spark.read.parquet(f"{path}/networks").collect()
+    return {r["group_id"]: np.array(r["weights"]) for r in rows}, list(rows[0]["widths"])
+
+
+def project(examples: DataFrame, path: str) -> DataFrame:
+    """Examples with the principal component scores of a stored model."""
+    return M.apply_pca(examples, StandardScalerModel.load(f"{path}/scaler"), PCAModel.load(f"{path}/pca"))
+
+
+def score_model(spark: SparkSession, examples: DataFrame, model_type: str, path: str) -> DataFrame:
+    """``group_id``, accuracy, hit_rate and f1 of a stored model on the test examples.
+
+    Classifiers give one row for group -1 with the macro F1 and no hit rate,
+    autoencoders the anomaly metrics of each group.
+    """
+    test = examples.where(F.col("split") == "test")
+    if model_type == "autoencoder":
+        weights, widths = load_networks(spark, path)
+        keys = [*KEYS, "label"]
+        errors = M.reconstruction_errors(project(test, path).select(*keys, "scores"), weights, widths)
+        return MT.anomaly_metrics(anomaly_flag(errors, spark.read.parquet(f"{path}/thresholds"), keys=keys))
+    if model_type == "dnn":
+        weights, widths = load_networks(spark, path)
+        found = M.predict_neural_classifier(test, weights[-1], widths)
+    else:
+        rff = spark.read.parquet(f"{path}/rff").first()
+        found = M.predict_kernel_svm(OneVsRestModel.load(f"{path}/svm"), np.array(rff["w"]).reshape(rff["shape"]),
+                                     np.array(rff["b"]), project(test, path))
+    macro = MT.f1_score(found).where(F.col("class").isNull()).select("f1")
+    return MT.accuracy(found).crossJoin(macro).select(  # one row each
+        F.lit(-1).alias("group_id"), "accuracy", F.lit(None).cast("double").alias("hit_rate"), "f1")
+
+
 def train_experiment(spark: SparkSession, tables_dir: str, name: str | None = None,
-                     model_type: str = "svm", run_ts: dt.datetime | None = None) -> DataFrame:
+                     model_type: str = "svm", run_ts: dt.datetime | None = None, by_users: bool = False,
+                     widths: list[int] | None = None, warm_start: str | None = None,
+                     epochs: int = 50) -> DataFrame:
     """Train a model family on the examples, save it, and register dataset and model records.
 
     ``svm``: PCA then the random-feature kernel SVM.  ``autoencoder``: one
-    autoencoder per group on the PCA scores.  ``dnn``: the neural classifier
-    on the assembled features.  Returns the registered model rows.
+    autoencoder per group on the PCA scores, with the caller's layer ``widths``
+    if given.  ``dnn``: the neural classifier on the assembled features.
+    ``warm_start`` is the path of a stored model whose networks, and projection,
+    this one continues.  ``by_users`` tests on users left out of the training instead of later
+    dates.  Classifiers are registered with their test accuracy, autoencoders
+    with each group's threshold.  Returns the registered model rows.
     """
+    if model_type not in ("svm", "autoencoder", "dnn"):
+        raise ValueError(f"unknown model type {model_type!r}")
     store = TableStore(spark)
     name = name or experiment_name(spark, tables_dir, model_type)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    ex = features(spark, tables_dir)
+    ex = features(spark, tables_dir, by_users)
     train = ex.where(F.col("split") == "train")
-    base = store.table_dir(f"models/{name}") + f"/run={run_ts.strftime('%Y%m%d%H%M%S')}"
-    scaler, pca = M.fit_pca(train)
-    scaler.save(base + "/scaler")
-    pca.save(base + "/pca")
-    scores = M.apply_pca(ex, scaler, pca)
-    groups = [-1]
+    base = f"{store.table_dir('models')}/{name}/run={run_ts:%Y%m%d%H%M%S}-{new_run_id()}"
+    before, shape = load_networks(spark, warm_start) if warm_start else ({}, None)
+    if model_type != "dnn":
+        scaler, pca = ((StandardScalerModel.load(f"{warm_start}/scaler"), PCAModel.load(f"{warm_start}/pca"))
+                       if warm_start else M.fit_pca(train))
+        scaler.save(f"{base}/scaler")
+        pca.save(f"{base}/pca")
+        scores = M.apply_pca(ex, scaler, pca)
+    thresholds = {-1: None}
     if model_type == "svm":
         model, w, b = M.fit_kernel_svm(scores.where(F.col("split") == "train"))
-        model.save(base + "/svm")
+        model.save(f"{base}/svm")
         spark.createDataFrame([(w.ravel().tolist(), list(w.shape), b.tolist())],
-                              "w array<double>, shape array<int>, b array<double>"
-                              ).write.parquet(base + "/rff")
-    elif model_type == "autoencoder":
-        weights, table = M.group_autoencoders(scores)
-        groups = sorted(weights)
-        spark.createDataFrame([(int(g), list(map(float, v))) for g, v in weights.items()],
-                              "group_id int, weights array<double>").write.parquet(base + "/weights")
-        table.write.parquet(base + "/thresholds")
+                              "w array<double>, shape array<int>, b array<double>").write.parquet(f"{base}/rff")
     elif model_type == "dnn":
-        _, model = M.neural_classifier(ex)
-        model.save(base + "/mlp")
+        weights, shape = M.fit_neural_classifier(train, epochs=epochs, initial_weights=before.get(-1),
+                                                 hidden=(shape or widths or [])[1:-1])
+        _save_networks(spark, f"{base}/networks", {-1: weights}, shape)
     else:
-        raise ValueError(f"unknown model type {model_type!r}")
+        weights, table = M.group_autoencoders(scores, widths=shape or widths, epochs=epochs, warm_start=before)
+        dim = len(scores.select("scores").first()[0])
+        _save_networks(spark, f"{base}/networks", weights, [dim, *(shape or widths or nn.DEFAULT_WIDTHS)[1:-1], dim])
+        table.write.parquet(f"{base}/thresholds")
+        thresholds = {r["group_id"]: r["threshold_mse"] for r in table.collect()}
+    accuracy = None if model_type == "autoencoder" else score_model(spark, ex, model_type, base).first()["accuracy"]
+
     lo, hi = ex.agg(F.min("date"), F.max("date")).first()
-    datasets = read_table(spark, tables_dir, "dataset_catalog")
-    if store.versions("dataset_catalog"):
-        datasets = store.read("dataset_catalog")
-    new_ds = spark.createDataFrame([(0, name, lo, hi, base, run_ts)],
-                                   "seq int, name string, start_time date, end_time date, "
-                                   "state_path string, created_at timestamp_ntz")
-    ds_after = Q.register_datasets(datasets, new_ds.withColumn("dataset_id", F.lit(None).cast("long")))
-    store.write("dataset_catalog", ds_after)
+    new = spark.createDataFrame([(0, None, name, lo, hi, base, run_ts)],
+                                "seq int, dataset_id long, name string, start_time date, end_time date, "
+                                "state_path string, created_at timestamp_ntz")
+    store.write("dataset_catalog", Q.register_datasets(stored(spark, tables_dir, "dataset_catalog"), new))
     dataset_id = (store.read("dataset_catalog").where(F.col("name") == name)
                   .agg(F.min("dataset_id")).first()[0])
-    catalog = read_table(spark, tables_dir, "model_catalog")
-    if store.versions("model_catalog"):
-        catalog = store.read("model_catalog")
-    new = spark.createDataFrame([(i, name, model_type, g, run_ts) for i, g in enumerate(groups)],
-                                "seq int, name string, model_type string, group_id int, "
-                                "created_at timestamp_ntz")
-    after = Q.register_models(catalog, new)
-    after = after.withColumn("path", F.when(F.col("name") == name, F.coalesce("path", F.lit(base)))
-                             .otherwise(F.col("path")))
-    after = after.withColumn("dataset_id", F.when(
-        (F.col("name") == name) & F.col("dataset_id").isNull(), F.lit(dataset_id))
-        .otherwise(F.col("dataset_id")))
-    store.write("model_catalog", after)
+    new = spark.createDataFrame([(i, name, model_type, g, t, accuracy, dataset_id, base, run_ts)
+                                 for i, (g, t) in enumerate(sorted(thresholds.items()))],
+                                "seq int, name string, model_type string, group_id int, threshold_mse double, "
+                                "accuracy double, dataset_id long, path string, created_at timestamp_ntz")
+    store.write("model_catalog", Q.register_models(stored(spark, tables_dir, "model_catalog"), new))
     return store.read("model_catalog").where(F.col("name") == name).select(
-        "model_id", "name", "model_type", "group_id", "dataset_id", "path", "created_at")
+        "model_id", "name", "model_type", "group_id", "threshold_mse", "accuracy", "dataset_id", "path", "created_at")
 
 
 def train_experiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,43 +176,50 @@ def train_experiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_experiment(spark, tables_dir)
 
 
-def evaluate_experiment(spark: SparkSession, tables_dir: str, name: str | None = None
-                        ) -> DataFrame:
-    """Score the test examples with the newest stored model of a name and log the scores."""
-    store = TableStore(spark)
-    name = name or experiment_name(spark, tables_dir, "svm")
-    if not store.versions("model_catalog"):
-        train_experiment(spark, tables_dir, name)
-    catalog = store.read("model_catalog")
-    newest = Q.latest_model(catalog).where(F.col("name") == name).first()
-    if newest is None:
-        train_experiment(spark, tables_dir, name)
-        catalog = store.read("model_catalog")
-        newest = Q.latest_model(catalog).where(F.col("name") == name).first()
-    base = newest["path"]
-    scaler = StandardScalerModel.load(base + "/scaler")
-    pca = PCAModel.load(base + "/pca")
-    ex = features(spark, tables_dir)
-    test = M.apply_pca(ex.where(F.col("split") == "test"), scaler, pca)
-    if newest["model_type"] != "svm":
-        raise ValueError("evaluation is built for the svm family")
-    model = OneVsRestModel.load(base + "/svm")
-    rff = spark.read.parquet(base + "/rff").first()
-    w = np.array(rff["w"]).reshape(rff["shape"])
-    pred = M.predict_kernel_svm(model, w, np.array(rff["b"]), test)
-    acc = MT.accuracy(pred).first()["accuracy"]
-    f1 = MT.f1_score(pred).where(F.col("class").isNull()).first()["f1"]
-    log = read_table(spark, tables_dir, "evaluation_records")
-    if store.versions("evaluation_records"):
-        log = store.read("evaluation_records")
-    scores = spark.createDataFrame([(name, -1, float(f1), float(acc),
-                                     dt.datetime.now().replace(microsecond=0))],
-                                   "name string, group_id int, f1 double, accuracy double, "
-                                   "created_at timestamp_ntz")
-    store.write("evaluation_records", Q.evaluation_log(log, catalog, scores))
-    return store.read("evaluation_records").where(F.col("name") == name)
+def custom_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An experiment whose group models have the caller's layers instead of the default ones."""
+    return train_experiment(spark, tables_dir, experiment_name(spark, tables_dir, "custom"), "autoencoder",
+                            widths=[25, 16, 4, 16, 25])
+
+
+def stored_model(spark: SparkSession, tables_dir: str, name: str | None, model_type: str) -> Row:
+    """Catalog row of the newest model of a name; it is trained first if there is none."""
+    name = name or experiment_name(spark, tables_dir, model_type)
+    for _ in range(2):
+        newest = (Q.latest_model(stored(spark, tables_dir, "model_catalog").where(F.col("name") == name))).first()
+        if newest:
+            return newest
+        train_experiment(spark, tables_dir, name, model_type)
+    raise LookupError(f"no model {name!r}: the examples have no group to train on")
+
+
+def evaluate_experiment(spark: SparkSession, tables_dir: str, name: str | None = None,
+                        model_type: str = "svm", by_users: bool = False) -> DataFrame:
+    """Score the test examples with the newest stored model of a name and log the scores.
+
+    A model that isn't stored yet is trained first, as a ``model_type``.
+    ``by_users`` must be as in the model's training.  Returns this evaluation's
+    name, model_type, group_id, accuracy, hit_rate and f1.
+    """
+    newest = stored_model(spark, tables_dir, name, model_type)
+    found = score_model(spark, features(spark, tables_dir, by_users), newest["model_type"], newest["path"])
+    out = spark.createDataFrame([(newest["name"], newest["model_type"], *r) for r in found.select(
+        "group_id", "accuracy", "hit_rate", "f1").collect()],
+        "name string, model_type string, group_id int, accuracy double, hit_rate double, f1 double")
+    now = dt.datetime.now().replace(microsecond=0)
+    TableStore(spark).write("evaluation_records", Q.evaluation_log(
+        stored(spark, tables_dir, "evaluation_records"), stored(spark, tables_dir, "model_catalog"),
+        out.withColumn("created_at", F.lit(now).cast("timestamp_ntz"))))
+    return out
 
 
 def evaluate_experiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate the newest stored kernel-SVM model on the test examples and log it."""
     return evaluate_experiment(spark, tables_dir)
+
+
+def reconstruction_error_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MSE and MAE of every example under every group's stored autoencoder."""
+    path = stored_model(spark, tables_dir, None, "autoencoder")["path"]
+    weights, widths = load_networks(spark, path)
+    return M.reconstruction_errors(project(features(spark, tables_dir), path).select(*KEYS, "scores"), weights, widths)

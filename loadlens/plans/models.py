@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadlens.operators import examples as X
 from loadlens.operators import models as M
-from loadlens.operators import nn
-from loadlens.plans.training import training_examples
+from loadlens.operators.selection import backward_selection, forward_crosses
+from loadlens.plans.training import HOUSEHOLD_FEATURES, training_examples
 from loadlens.sources.snapshot import load_examples, save_examples
 from loadlens.sources.store import TableStore
 
@@ -73,8 +72,7 @@ def cross_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neural_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Softmax network predictions and class probabilities for the test examples."""
-    out, _ = M.neural_classifier(features(spark, tables_dir))
-    return out
+    return M.neural_classifier(features(spark, tables_dir))
 
 
 def one_vs_rest_job(spark: SparkSession, tables_dir: str, group: int = 0) -> DataFrame:
@@ -83,66 +81,17 @@ def one_vs_rest_job(spark: SparkSession, tables_dir: str, group: int = 0) -> Dat
     return M.one_vs_rest(ex)
 
 
-def save_autoencoders(spark: SparkSession, weights: dict, widths: list[int],
-                      name: str = "group_autoencoder", store: TableStore | None = None) -> str:
-    store = store or TableStore(spark)
-    rows = [(int(g), list(map(float, w)), list(widths)) for g, w in sorted(weights.items())]
-    df = spark.createDataFrame(rows, "group_id int, weights array<double>, widths array<int>")
-    return store.write(f"models/{name}", df)
-
-
-def load_autoencoders(spark: SparkSession, name: str = "group_autoencoder",
-                      store: TableStore | None = None) -> tuple[dict, list[int]]:
-    store = store or TableStore(spark)
-    rows = store.read(f"models/{name}").collect()
-    import numpy as np
-    return ({int(r["group_id"]): np.array(r["weights"]) for r in rows},
-            list(rows[0]["widths"]) if rows else [])
-
-
 def group_autoencoder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One autoencoder per group on PCA scores; weights stored, thresholds returned."""
-    s = scores(spark, tables_dir)
-    weights, table = M.group_autoencoders(s)
-    dim = len(next(iter(weights.values()))) if weights else 0
-    widths = list(nn.DEFAULT_WIDTHS)
-    widths[0] = widths[-1] = len(s.select("scores").first()[0])
-    if dim:
-        save_autoencoders(spark, weights, widths)
-    return table
-
-
-def reconstruction_error_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MSE and MAE of every example under every group's fitted autoencoder."""
-    s = scores(spark, tables_dir)
-    weights, _ = M.group_autoencoders(s)
-    widths = list(nn.DEFAULT_WIDTHS)
-    widths[0] = widths[-1] = len(s.select("scores").first()[0])
-    return M.reconstruction_errors(s.select(*KEYS, "scores"), weights, widths, keys=KEYS)
-
-
-def custom_model_job(spark: SparkSession, tables_dir: str,
-                     widths: list[int] | None = None) -> DataFrame:
-    """Per-group reconstruction models from caller-given layer widths (default 25-16-4-16-25)."""
-    s = scores(spark, tables_dir)
-    w = list(widths or [25, 16, 4, 16, 25])
-    weights, table = M.group_autoencoders(s, widths=w)
-    return table.withColumn("widths", F.lit("-".join(map(str, w))))
+    """One autoencoder per group on PCA scores: its threshold and number of training rows."""
+    return M.group_autoencoders(scores(spark, tables_dir))[1]
 
 
 def backward_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household features removed one by one while validation F1 strictly improves."""
-    from loadlens.operators.selection import backward_selection
-    from loadlens.plans.training import HOUSEHOLD_FEATURES
     return backward_selection(training_examples(spark, tables_dir, by_users=False),
-                              list(HOUSEHOLD_FEATURES))
+                              HOUSEHOLD_FEATURES, rest="dwelling_type")
 
 
 def forward_crosses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products of customer features kept when they raise validation F1."""
-    from loadlens.operators.selection import forward_crosses
-    from loadlens.plans.training import HOUSEHOLD_FEATURES
-    customer = ["residents", "members_under_18", "members_over_65", "working_members",
-                "floor_area", "house_age"]
-    return forward_crosses(training_examples(spark, tables_dir, by_users=False),
-                           list(HOUSEHOLD_FEATURES), candidates=customer)
+    """Products of numeric household features kept when they raise validation F1."""
+    return forward_crosses(training_examples(spark, tables_dir, by_users=False), HOUSEHOLD_FEATURES)

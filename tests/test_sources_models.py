@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators import models as M
 from loadlens.operators import nn
-from loadlens.sources.csv import read_csv, write_csv
+from loadlens.sources.csv import backup_name, read_csv, write_csv
 from loadlens.sources.jsonio import from_json_rows, to_json_rows
 from loadlens.sources.snapshot import load_examples, save_examples
 from loadlens.sources.store import TableStore
@@ -46,14 +46,18 @@ def test_csv_sink_keeps_backup(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="loadlens-store-"))
     df = read_table(spark, sf001, "customer_profiles").select("user_id", "dwelling_type")
     cur1, back1 = write_csv(df, "c", dt.datetime(2018, 9, 1), store)
-    cur2, back2 = write_csv(df.limit(3), "c", dt.datetime(2018, 9, 2), store)
-    assert len(store.versions("c")) == 2 and len(store.versions("c.backup")) == 2
+    older = dt.datetime(2018, 8, 2)
+    write_csv(df.limit(5), "c", older, store)
+    cur2, back2 = write_csv(df.limit(3), "c", older, store)
+    assert len(store.versions("c")) == 3
+    assert store.latest_path(backup_name("c", older)) == back2
+    assert store.latest_path(backup_name("c", dt.datetime(2018, 9, 1))) == back1
 
     def read(path):
         return spark.read.schema(df.schema).option("header", True).csv(path)
 
     assert sorted(read(back1).collect()) == sorted(df.collect())
-    assert read(store.latest_path("c")).count() == 3
+    assert read(store.latest_path("c")).count() == read(back2).count() == 3
 
 
 def test_json_round_trip(spark, sf001):
@@ -102,7 +106,7 @@ def test_classifiers_beat_majority(spark):
     pred = M.kernel_svm(df.withColumnRenamed("features", "scores"), n_features=200)
     acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc > 0.5
-    out, _ = M.neural_classifier(df, epochs=30)
+    out = M.neural_classifier(df, epochs=60, learning_rate=0.01)
     acc2 = out.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc2 > 0.5
     probs = [sum(r["probability"]) for r in out.collect()]
@@ -121,14 +125,15 @@ def test_autoencoder_rejects_foreign_groups(spark):
     assert table.count() == 3
 
 
-def test_nn_gradients_match_finite_differences():
+@pytest.mark.parametrize("label", [None, np.array([0, 3, 1, 1, 2])])
+def test_nn_gradients_match_finite_differences(label):
     ws = nn.init_weights([4, 3, 4], seed=0)
     x = np.random.default_rng(0).normal(size=(5, 4))
-    _, grads = nn.gradients(ws, x)
+    _, grads = nn.gradients(ws, x, label)
     eps = 1e-6
     w0 = ws[0].copy()
     ws[0][1, 2] = w0[1, 2] + eps
-    up, _ = nn.gradients(ws, x)
+    up, _ = nn.gradients(ws, x, label)
     ws[0][1, 2] = w0[1, 2] - eps
-    down, _ = nn.gradients(ws, x)
+    down, _ = nn.gradients(ws, x, label)
     assert abs((up - down) / (2 * eps) - grads[0][1, 2]) < 1e-6
