@@ -237,18 +237,18 @@ def hourly_load(readings: DataFrame, slot_minutes: int = SLOT_MINUTES,
                     (F.col("c") / 100.0).alias("w")))
 
 
-def retention_from_days(days: DataFrame) -> DataFrame:
-    """Days entering and leaving each cleaning stage, in stage order.
+def stage_counts() -> list[F.Column]:
+    """Observed days that enter each cleaning stage, and those that pass the last.
 
-    One aggregate pass over the observed days: a day dropped at stage k
-    entered stages 0..k and left stages 0..k-1.
+    A day dropped at stage k entered stages 0..k and left stages 0..k-1.
     """
-    order = {s: i for i, s in enumerate(STAGES)}
-    idx = F.coalesce(*[F.when(F.col("drop_stage") == s, F.lit(i)) for s, i in order.items()],
+    idx = F.coalesce(*[F.when(F.col("drop_stage") == s, F.lit(i)) for i, s in enumerate(STAGES)],
                      F.lit(len(STAGES)))
-    counts = days.select(idx.alias("k")).agg(
-        *[F.count_if(F.col("k") >= i).alias(f"in_{i}") for i in range(len(STAGES))],
-        F.count_if(F.col("k") >= len(STAGES)).alias(f"in_{len(STAGES)}"))
+    return [F.count_if(idx >= i).alias(f"in_{i}") for i in range(len(STAGES) + 1)]
+
+
+def retention_table(counts: DataFrame) -> DataFrame:
+    """Days entering and leaving each cleaning stage, in stage order, from one row of :func:`stage_counts`."""
     rows = [F.struct(F.lit(s).alias("stage"), F.lit(i).alias("pos"),
                      F.col(f"in_{i}").alias("days_in"), F.col(f"in_{i + 1}").alias("days_kept"))
             for i, s in enumerate(STAGES)]
@@ -266,7 +266,8 @@ def retention_funnel(readings: DataFrame, slot_minutes: int = SLOT_MINUTES,
                      channel: int = MAIN_CHANNEL, limit: float = WATT_LIMIT,
                      max_missing: int = MAX_MISSING) -> DataFrame:
     """How many observed household-days each cleaning stage keeps."""
-    return retention_from_days(observed_days(readings, slot_minutes, channel, limit, max_missing))
+    days = observed_days(readings, slot_minutes, channel, limit, max_missing)
+    return retention_table(days.agg(*stage_counts()))
 
 
 def load_factor(profiles: DataFrame) -> DataFrame:

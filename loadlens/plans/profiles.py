@@ -2,16 +2,15 @@
 
 Each job takes the session and the folder of stored tables and returns a
 DataFrame.  ``load_profiles_job`` also writes the day_profiles table to the
-versioned store and reports retention per cleaning stage from the same
-persisted observed days, so the readings are scanned once.
+versioned store and reports retention per cleaning stage, counted during the
+write, so the readings are scanned once.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import demand as D
@@ -30,24 +29,19 @@ def write_day_profiles(spark: SparkSession, raw: DataFrame, store: TableStore |
                        name: str = "day_profiles", **params) -> tuple[DataFrame, DataFrame]:
     """Write clean day profiles and return ``(day_profiles, retention)``.
 
-    The observed days are computed once and persisted; the write of the
-    clean profiles and the retention count both read them, so the readings
-    are scanned and shuffled once.
+    The write itself counts the observed days, so the readings are scanned
+    and shuffled once and nothing is cached.
     """
     store = store or TableStore(spark)
     slot_minutes = params.get("slot_minutes", P.SLOT_MINUTES)
-    days = P.observed_days(raw, **params).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(name, P.profiles_from_days(P.fill_gaps(days), slot_minutes))
-        retention = P.retention_from_days(days).collect()
-    finally:
-        days.unpersist()
-    for r in retention:
+    seen = Observation()
+    days = P.observed_days(raw, **params).observe(seen, *P.stage_counts())
+    store.write(name, P.profiles_from_days(P.fill_gaps(days), slot_minutes))
+    retention = P.retention_table(spark.createDataFrame([seen.get]))
+    for r in retention.collect():
         log.info("retention %s: %d of %d days kept (%s)", r["stage"], r["days_kept"],
                  r["days_in"], r["share"])
-    table = spark.createDataFrame([tuple(r) for r in retention],
-                                  "stage string, days_in bigint, days_kept bigint, share double")
-    return store.read(name), table
+    return store.read(name), retention
 
 
 def load_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
