@@ -13,7 +13,9 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MASK = (1 << 64) - 1
 CACHE_UNITS = 200_000
+PLACES = 1024
 
 
 @dataclass
@@ -59,52 +62,52 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, spelled)
 
 
-def _skipped(key: int, left: int, piece: int, share: float) -> bool:
-    x = (key ^ (left * 0x9E3779B97F4A7C15) ^ (piece * 0xD6E8FEB86659FD93)) & MASK
-    x = ((x ^ (x >> 32)) * 0xBF58476D1CE4E5B9) & MASK
-    return (x ^ (x >> 29)) & 0xFFFFFFFF < share * 4294967296
+@lru_cache(maxsize=64)
+def _hash_numbers(key: int, pieces: int) -> tuple[list[int], list[int]]:
+    """Random 32-bit numbers of places and of pieces; the XOR of two hashes the pair (tabulation hashing)."""
+    numbers = (np.random.PCG64(key).random_raw(PLACES + pieces) >> np.uint64(32)).tolist()
+    return numbers[:PLACES], numbers[PLACES:]
 
 
 def merge(unit: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> list[int]:
     """Ids of one stretch of text that no piece reaches beyond; spaces are written as U+2581."""
-    pieces = vocabulary.pieces
-    whole = pieces.get(unit)
-    if len(unit) == 1 and whole:
-        return [whole[1]]
+    lookup = vocabulary.pieces.get
     n = len(unit)
     end = list(range(1, n + 1))       # symbol that starts at i covers unit[i:end[i]]; 0: merged away
     before = list(range(-1, n))       # start of the symbol to the left
-    agenda = []
-    for i in range(n - 1):
-        found = pieces.get(unit[i:i + 2])
-        if found:
-            agenda.append((found[0], i, i + 1, i + 2, found[1]))
+    built = [-1] * n                  # piece that starts at i, if a merge made it
+    agenda = [(found[0], i, i + 1, i + 2, found[1])
+              for i, found in enumerate(map(lookup, map(add, unit, unit[1:]))) if found]
     heapify(agenda)
+    places, marks = _hash_numbers(key, len(vocabulary.spelled)) if dropout else ((), ())
+    limit = dropout * 4294967296
     while agenda:
         _, i, j, stop, piece = heappop(agenda)
         if end[i] != j or end[j] != stop:
             continue
-        if dropout and _skipped(key, i, piece, dropout):
+        if dropout and places[i % PLACES] ^ marks[piece] < limit:
             continue
-        end[i], end[j] = stop, 0
+        end[i], end[j], built[i] = stop, 0, piece
         if stop < n:
             before[stop] = i
-            found = pieces.get(unit[i:end[stop]])
+            found = lookup(unit[i:end[stop]])
             if found:
                 heappush(agenda, (found[0], i, stop, end[stop], found[1]))
         h = before[i]
         if h >= 0:
-            found = pieces.get(unit[h:stop])
+            found = lookup(unit[h:stop])
             if found:
                 heappush(agenda, (found[0], h, i, stop, found[1]))
     out, i = [], 0
     while i < n:
-        found = pieces.get(unit[i:end[i]])
-        if found:
-            out.append(found[1])
+        if built[i] >= 0:
+            out.append(built[i])
         else:
-            raw = unit[i:end[i]].encode("utf-8", "surrogatepass")
-            out += [vocabulary.byte_ids[b] for b in raw]
+            found = lookup(unit[i])
+            if found:
+                out.append(found[1])
+            else:
+                out += [vocabulary.byte_ids[b] for b in unit[i].encode("utf-8", "surrogatepass")]
         i = end[i]
     return out
 
