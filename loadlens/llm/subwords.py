@@ -1,24 +1,23 @@
 """SentencePiece BPE encoding with seeded merge-dropout, and exact decoding.
 
-The vocabulary file is only read, never trained.  Candidate merges wait in an
-agenda ordered by piece score, then from left to right.  With dropout, a
-keyed hash of the seed, the document's variant, the place and the piece
-decides whether a candidate is skipped, so the same seed always gives the same
-pieces, while other seeds, and other variants of documents, cut words differently.
+The vocabulary file is only read, never trained.  In every word the candidate
+with the best piece score merges first, then the one further left.  With
+dropout, a hash of the seed, the document, the word's place in its text and the
+candidate's number decides whether a candidate is skipped: every occurrence of a
+word is cut anew, while the same seed always gives a document the same pieces.
+Many words merge at once, each by one candidate a step.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from operator import add
+from functools import cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,20 +25,50 @@ from pyspark.sql import types as T
 from loadlens.llm.common import with_fields, without
 
 SPACE = "▁"
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MASK = (1 << 64) - 1
-CACHE_UNITS = 200_000
-PLACES = 1024
+NO_PAIR = np.iinfo(np.int32).max
+GONE = -1
+SLOT_BITS = 19
+WIDTHS = (1, 6, 10, 16, 32)  # words are merged side by side with others of about their length
+WORDS = 8192
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass
 class Vocabulary:
-    """Pieces that merges may build, with their scores, and the bytes of every id."""
+    """Pieces as symbols, numbered from the best score on; the last symbol stands for any other character."""
 
-    pieces: dict[str, tuple[float, int]]
-    byte_ids: list[int]
+    ids: np.ndarray        # of every symbol
+    symbols: np.ndarray    # of every code point
+    keys: np.ndarray       # hash table of the pairs of symbols that are a piece together
+    merged: np.ndarray     # and of these pieces
+    byte_ids: np.ndarray
     spelled: list[bytes]
 
+    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbol that each pair merges to, or NO_PAIR."""
+        key = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
+        slot = _slots(key)
+        there = self.keys[slot]
+        out = np.where(there == key, self.merged[slot], NO_PAIR)
+        rest = np.flatnonzero((there != key) & (there != 0))
+        while rest.size:
+            slot[rest] += 1
+            there = self.keys[slot[rest]]
+            hit = there == key[rest]
+            out[rest[hit]] = self.merged[slot[rest[hit]]]
+            rest = rest[~hit & (there != 0)]
+        return out
+
+    @cached_property
+    def pairs(self) -> dict[int, int]:
+        """The same table for single lookups."""
+        used = self.keys != 0
+        return dict(zip(self.keys[used].tolist(), self.merged[used].tolist()))
+
+
+def _slots(key: np.ndarray) -> np.ndarray:
+    return ((key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a BPE model with byte fallback from a file, by default
@@ -48,7 +77,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces, byte_ids, spelled = {}, [0] * 256, []
+    pieces, byte_ids, spelled = [], np.zeros(256, np.int32), []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -57,116 +86,168 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         elif model.is_control(i) or model.is_unknown(i):
             spelled.append(b"")
         else:
-            pieces[piece] = (-model.get_score(i), i)
+            pieces.append((-model.get_score(i), i, piece))
             spelled.append(piece.replace(SPACE, " ").encode())
-    return Vocabulary(pieces, byte_ids, spelled)
-
-
-@lru_cache(maxsize=64)
-def _hash_numbers(key: int, pieces: int) -> tuple[list[int], list[int]]:
-    """Random 32-bit numbers of places and of pieces; the XOR of two hashes the pair (tabulation hashing)."""
-    numbers = (np.random.PCG64(key).random_raw(PLACES + pieces) >> np.uint64(32)).tolist()
-    return numbers[:PLACES], numbers[PLACES:]
-
-
-def merge(unit: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """Ids of one stretch of text that no piece reaches beyond; spaces are written as U+2581."""
-    lookup = vocabulary.pieces.get
-    n = len(unit)
-    end = list(range(1, n + 1))       # symbol that starts at i covers unit[i:end[i]]; 0: merged away
-    before = list(range(-1, n))       # start of the symbol to the left
-    built = [-1] * n                  # piece that starts at i, if a merge made it
-    agenda = [(found[0], i, i + 1, i + 2, found[1])
-              for i, found in enumerate(map(lookup, map(add, unit, unit[1:]))) if found]
-    heapify(agenda)
-    places, marks = _hash_numbers(key, len(vocabulary.spelled)) if dropout else ((), ())
-    limit = dropout * 4294967296
+    pieces.sort()
+    number = {piece: n for n, (_, _, piece) in enumerate(pieces, 1)}  # from 1: no pair has the key 0
+    symbols = np.full(0x110000, len(pieces) + 1, np.int32)
+    keys, merged = np.zeros((1 << SLOT_BITS) + 4096, np.uint64), np.zeros((1 << SLOT_BITS) + 4096, np.int32)
+    pairs = []
+    for piece, n in number.items():
+        if len(piece) == 1:
+            symbols[ord(piece)] = n
+        for cut in range(1, len(piece)):  # the characters of a piece are pieces too
+            left, right = number.get(piece[:cut]), number.get(piece[cut:])
+            if left and right:
+                pairs.append((left << 32 | right, n))
+    symbols[ord(" ")], symbols[ord(SPACE)] = symbols[ord(SPACE)], len(pieces) + 1
+    for slot, (key, n) in zip(_slots(np.array([k for k, _ in pairs], np.uint64)).tolist(), pairs):
+        while keys[slot]:
+            slot += 1
+        keys[slot], merged[slot] = key, n
+    ids = np.array([0, *[i for _, i, _ in pieces], 0], np.int32)
+    return Vocabulary(ids, symbols, keys, merged, byte_ids, spelled)
+
+
+def _skipped(key: np.ndarray, number: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the candidate of this number is skipped in the words with these keys (SplitMix64)."""
+    x = key + np.uint64(0x9E3779B97F4A7C15) * (number.astype(np.uint64) + np.uint64(1))
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (x ^ x >> np.uint64(31)) >> np.uint64(11) < np.uint64(dropout * (1 << 53))
+
+
+def _merge_words(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, keys: np.ndarray,
+                 vocabulary: Vocabulary, dropout: float) -> None:
+    """Merge words of up to ``width`` characters in place; characters merged into a symbol to their left are GONE."""
+    column, row = np.arange(width + 1), np.arange(len(starts)) * (width + 1)
+    inside = column < lengths[:, None]
+    places = (starts[:, None] + column)[inside]
+    grid = np.full(inside.shape, len(vocabulary.ids) - 1, np.int32)  # each row ends with a symbol that never merges
+    grid[inside] = symbols[places]
+    best = np.full(inside.shape, NO_PAIR, np.int32)                  # what the pair that starts here merges to
+    pairs = inside[:, 1:]
+    best[:, :-1][pairs] = vocabulary.pair(grid[:, :-1][pairs], grid[:, 1:][pairs])
+    after = (row[:, None] + column + 1).ravel()
+    before = after - 2
+    before[row] = row + width
+    symbol, pair = grid.ravel(), best.ravel()
+    rows, number = np.arange(len(starts)), 0
+    while rows.size:
+        at = row[rows] + best[rows].argmin(1)
+        made = pair[at]
+        live = made != NO_PAIR
+        rows, at, made = rows[live], at[live], made[live]
+        if dropout:
+            skip = _skipped(keys[rows], np.array([number]), dropout)
+            pair[at[skip]] = NO_PAIR
+            at, made = at[~skip], made[~skip]
+        right, left = after[at], before[at]
+        follows = after[right]
+        symbol[at], symbol[right], pair[right] = made, GONE, NO_PAIR
+        after[at], before[follows] = follows, at
+        pair[at] = vocabulary.pair(made, symbol[follows])
+        pair[left] = vocabulary.pair(symbol[left], made)
+        number += 1
+    symbols[places] = grid[inside]
+
+
+def _merge_long(symbols: np.ndarray, key: np.uint64, vocabulary: Vocabulary, dropout: float) -> None:
+    """The same for one long stretch without spaces, with an agenda of candidates."""
+    n = len(symbols)
+    symbol = [*symbols.tolist(), len(vocabulary.ids) - 1]
+    after, before = list(range(1, n + 1)), list(range(-1, n))
+    skipped = _skipped(key, np.arange(3 * n), dropout).tolist()  # n - 1 pairs, and two more after each merge
+    lookup = vocabulary.pairs.get
+    agenda = []
+
+    def propose(i: int, j: int) -> None:
+        made = lookup(symbol[i] << 32 | symbol[j])
+        if made:
+            heappush(agenda, (made, i, symbol[i], j, symbol[j]))
+
+    for i in range(n - 1):
+        propose(i, i + 1)
+    number = 0
     while agenda:
-        _, i, j, stop, piece = heappop(agenda)
-        if end[i] != j or end[j] != stop:
+        made, i, left, j, right = heappop(agenda)
+        if symbol[i] != left or symbol[j] != right:
             continue
-        if dropout and places[i % PLACES] ^ marks[piece] < limit:
+        number += 1
+        if skipped[number - 1]:
             continue
-        end[i], end[j], built[i] = stop, 0, piece
-        if stop < n:
-            before[stop] = i
-            found = lookup(unit[i:end[stop]])
-            if found:
-                heappush(agenda, (found[0], i, stop, end[stop], found[1]))
-        h = before[i]
-        if h >= 0:
-            found = lookup(unit[h:stop])
-            if found:
-                heappush(agenda, (found[0], h, i, stop, found[1]))
-    out, i = [], 0
-    while i < n:
-        if built[i] >= 0:
-            out.append(built[i])
-        else:
-            found = lookup(unit[i])
-            if found:
-                out.append(found[1])
-            else:
-                out += [vocabulary.byte_ids[b] for b in unit[i].encode("utf-8", "surrogatepass")]
-        i = end[i]
-    return out
-
-
-class _Cache(dict):
-    """Encoded units of one variant."""
-
-    def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
-        super().__init__()
-        self.vocabulary, self.dropout, self.key = vocabulary, dropout, key
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = array("i", merge(unit, self.vocabulary, self.dropout, self.key)).tobytes()
-        if len(unit) < 64:
-            if len(self) >= CACHE_UNITS:
-                self.clear()
-            self[unit] = ids
-        return ids
-
-
-def encode_text(text: str, cache: _Cache) -> bytes:
-    """Token ids as 32-bit integers.  A literal U+2581 is spelled in bytes, so it stays itself."""
-    if not text:
-        return b""
-    if SPACE not in text:
-        return b"".join(map(cache.__getitem__, UNIT.findall(SPACE + text.replace(" ", SPACE))))
-    mark = array("i", [cache.vocabulary.byte_ids[b] for b in SPACE.encode()]).tobytes()
-    parts = [p.replace(" ", SPACE) for p in text.split(SPACE)]
-    parts[0] = SPACE + parts[0]
-    return mark.join([b"".join(map(cache.__getitem__, UNIT.findall(p))) for p in parts])
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0,
-           variants: int = 4) -> DataFrame:
+        symbol[i], symbol[j], after[i] = made, GONE, after[j]
+        before[after[i]] = i
+        propose(i, after[i])
+        if i:
+            propose(before[i], i)
+    symbols[:] = symbol[:n]
+
+
+def encode_texts(texts: list[str | None], vocabulary: Vocabulary, dropout: float = 0.0,
+                 keys: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and how many each text has.
+
+    A literal U+2581 is spelled in bytes, so it stays itself.
+    """
+    sizes = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
+    codes = np.frombuffer("".join([" " + t for t in texts if t]).encode("utf-32-le"), np.uint32)
+    symbols = vocabulary.symbols[codes]
+    space = codes == 32
+    first = space.copy()
+    first[1:] &= ~space[:-1]
+    ends = np.cumsum(sizes)
+    first[(ends - sizes)[sizes > 0]] = True
+    starts = np.flatnonzero(first)            # of words, each with the spaces before it
+    lengths = np.diff(starts, append=len(codes))
+    text = np.searchsorted(ends, starts, "right")
+    seeds = np.array(keys or [0] * len(texts), np.int64).astype(np.uint64)
+    place = (starts - (ends - sizes)[text]).astype(np.uint64)
+    words = seeds[text] + place * np.uint64(0xD1342543DE82EF95)
+    words = (words ^ words >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    for over, width in zip(WIDTHS, WIDTHS[1:]):
+        chosen = np.flatnonzero((lengths > over) & (lengths <= width))
+        for i in range(0, len(chosen), WORDS):
+            some = chosen[i:i + WORDS]
+            _merge_words(symbols, starts[some], lengths[some], width, words[some], vocabulary, dropout)
+    for i in np.flatnonzero(lengths > WIDTHS[-1]).tolist():
+        _merge_long(symbols[starts[i]:starts[i] + lengths[i]], words[i], vocabulary, dropout)
+    other = symbols == len(vocabulary.ids) - 1
+    counts = (symbols != GONE).astype(np.int64)
+    code = codes[other]
+    counts[other] = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+    ids = np.repeat(vocabulary.ids[symbols], counts)
+    spelled = code.tobytes().decode("utf-32-le").encode()
+    ids[np.repeat(other, counts)] = vocabulary.byte_ids[np.frombuffer(spelled, np.uint8)]
+    total = np.concatenate([[0], np.cumsum(counts)])
+    return ids, total[ends] - total[ends - sizes]
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``docs`` with ``token_ids`` (array of int) of each whole text.
 
     A null text gives null, an empty one no ids; a column named token_ids is
-    replaced.  Documents are dealt into ``variants`` by doc_id; each variant drops other merges.
+    replaced.  ``seed``, doc_id and the place in the text decide which merges are dropped.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary: bounded
-    docs = without(docs, "token_ids", "__variant")
+    docs = without(docs, "token_ids", "__key")
     schema = with_fields(docs.schema, ("token_ids", T.ArrayType(T.IntegerType())))
-    docs = docs.withColumn("__variant", F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int"))
+    docs = docs.withColumn("__key", F.xxhash64(F.lit(str(seed)), "doc_id"))
 
     def run(batches):
-        caches = [_Cache(shared.value, dropout, (seed * 1_000_003 + v) * 0xA24BAED4963EE407 & MASK)
-                  for v in range(variants)]
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                data = [None if not t.is_valid else encode_text(t.as_py(), caches[v]) for t, v in
-                        zip(part.column("text"), part.column("__variant").to_pylist())]
-                ends = np.cumsum([0, *[len(d or b"") // 4 for d in data]]).astype(np.int32)
-                ids = np.frombuffer(b"".join([d or b"" for d in data]), np.int32)
+            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // BLOCK_BYTES)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                part = batch.slice(start, stop - start)
+                texts = part.column("text").to_pylist()
+                ids, counts = encode_texts(texts, shared.value, dropout, part.column("__key").to_pylist())
+                part = part.drop_columns(["__key"])
+                ends = np.cumsum([0, *counts]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids),
-                                                 mask=pa.array([d is None for d in data]))
-                out = part.drop_columns(["__variant"])
-                yield pa.RecordBatch.from_arrays([*out.columns, lists],
-                                                 names=[*out.schema.names, "token_ids"])
+                                                 mask=pa.array([t is None for t in texts]))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists],
+                                                 names=[*part.schema.names, "token_ids"])
 
     return docs.mapInArrow(run, schema)
 
