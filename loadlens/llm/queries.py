@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadlens.llm import (chat, decontaminate, simhash, substring_dedup, subwords, suffix_dedup, topk,
-                          toxicity, url_filter, warc)
+from loadlens.llm import (alignment, chat, collocations, decontaminate, simhash, substring_dedup, subwords,
+                          suffix_dedup, topk, toxicity, url_filter, warc)
 from loadlens.sources.tables import read_table
 
 
@@ -124,3 +124,19 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier ones."""
     return suffix_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their links are."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents, index = alignment.build_index(docs, alignment.load_files())
+    return alignment.score_documents(documents, index, alignment.pair_counts(index)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:
+    """The ``most`` highest-scoring phrases of each language, of those that occur 100 times or more."""
+    found = collocations.collocations(read_table(spark, tables_dir, "documents"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= most).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
