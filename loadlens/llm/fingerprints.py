@@ -19,7 +19,8 @@ from loadlens.llm.hashing import U64, mix
 
 GRAM, WINDOW = 16, 32
 BASE = 0x9E3779B97F4A7C15
-FINGERPRINT = T.ArrayType(T.StructType.fromDDL("hash long, position int"))
+FINGERPRINT = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()),
+                                        T.StructField("position", T.IntegerType())]))
 
 
 def hash_grams(data: np.ndarray, gram: int) -> np.ndarray:
