@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.feature import PCAModel, StandardScalerModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +78,21 @@ def load_networks(spark: SparkSession, path: str) -> tuple[dict[int, np.ndarray]
     return {r["group_id"]: np.array(r["weights"]) for r in rows}, list(rows[0]["widths"])
 
 
+def _save_svm(spark: SparkSession, path: str, model: M.KernelSvm) -> None:
+    rows = [(x, weights.tolist()) for x, weights in zip(model.labels, model.weights)]
+    spark.createDataFrame(rows, "label int, weights array<double>").write.parquet(f"{path}/labels")
+    rows = [(i, w.tolist(), float(b)) for i, (w, b) in enumerate(zip(model.w, model.b))]
+    spark.createDataFrame(rows, "i int, w array<double>, b double").write.parquet(f"{path}/features")
+
+
+def load_svm(spark: SparkSession, path: str) -> M.KernelSvm:
+    """A stored kernel SVM."""
+    labels = spark.read.parquet(f"{path}/svm/labels").orderBy("label").collect()
+    features = spark.read.parquet(f"{path}/svm/features").orderBy("i").collect()
+    return M.KernelSvm([r["label"] for r in labels], np.array([r["weights"] for r in labels]),
+                       np.array([r["w"] for r in features]), np.array([r["b"] for r in features]))
+
+
 def project(examples: DataFrame, path: str) -> DataFrame:
     """Examples with the principal component scores of a stored model."""
     return M.apply_pca(examples, StandardScalerModel.load(f"{path}/scaler"), PCAModel.load(f"{path}/pca"))
@@ -100,9 +114,7 @@ def score_model(spark: SparkSession, examples: DataFrame, model_type: str, path:
         weights, widths = load_networks(spark, path)
         found = M.predict_neural_classifier(test, weights[-1], widths)
     else:
-        rff = spark.read.parquet(f"{path}/rff").first()
-        found = M.predict_kernel_svm(OneVsRestModel.load(f"{path}/svm"), np.array(rff["w"]).reshape(rff["shape"]),
-                                     np.array(rff["b"]), project(test, path))
+        found = M.predict_kernel_svm(load_svm(spark, path), project(test, path))
     macro = MT.f1_score(found).where(F.col("class").isNull()).select("f1")
     return MT.accuracy(found).crossJoin(macro).select(  # one row each
         F.lit(-1).alias("group_id"), "accuracy", F.lit(None).cast("double").alias("hit_rate"), "f1")
@@ -139,10 +151,7 @@ def train_experiment(spark: SparkSession, tables_dir: str, name: str | None = No
         scores = M.apply_pca(ex, scaler, pca)
     thresholds = {-1: None}
     if model_type == "svm":
-        model, w, b = M.fit_kernel_svm(scores.where(F.col("split") == "train"))
-        model.save(f"{base}/svm")
-        spark.createDataFrame([(w.ravel().tolist(), list(w.shape), b.tolist())],
-                              "w array<double>, shape array<int>, b array<double>").write.parquet(f"{base}/rff")
+        _save_svm(spark, f"{base}/svm", M.fit_kernel_svm(scores.where(F.col("split") == "train")))
     elif model_type == "dnn":
         weights, shape = M.fit_neural_classifier(train, epochs=epochs, initial_weights=before.get(-1),
                                                  hidden=(shape or widths or [])[1:-1])
