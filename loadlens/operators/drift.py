@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.vectors import collect_centroids
 
+DRIFT = "user_id long, weekdays int, changed int, share double"
+
 
 def pair_groups(before: DataFrame, after: DataFrame) -> list[tuple[int, int]]:
     """One-to-one pairs of groups with the smallest sum of distances between their centres.

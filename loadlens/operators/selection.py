@@ -30,9 +30,15 @@ RIDGE = 1e-3
 
 
 def _design(pdf: pd.DataFrame, pairs: list[tuple[int, int]]) -> np.ndarray:
-    """One row per example: household, tax and weather values, a constant, and the products."""
+    """One row per example: household, tax and weather values, a constant, and the products.
+
+    An answer that is not ``given`` counts as 0 in products.
+    """
     parts = [np.stack(pdf[c].to_numpy()).astype(float) for c in VECTORS]
     user = parts[0]
+    if "given" in pdf:
+        given = np.stack(pdf["given"].to_numpy())
+        user = user[:, :given.shape[1]] * given
     return np.column_stack([*parts, np.ones(len(user)), *[user[:, i] * user[:, j] for i, j in pairs]])
 
 
@@ -48,7 +54,8 @@ class SubsetScorer:
 
     def __init__(self, examples: DataFrame, pairs: list[tuple[int, int]], fraction: float, seed: int):
         train = examples.where(F.col("split") == "train").drop("split")
-        self.rows = (random_split(train, KEYS, fraction, seed).select(*VECTORS, "label", "split")
+        given = ["given"] if "given" in train.columns else []
+        self.rows = (random_split(train, KEYS, fraction, seed).select(*VECTORS, *given, "label", "split")
                      .persist(StorageLevel.MEMORY_AND_DISK))
         self.pairs = pairs
         first = self.rows.first()
@@ -145,7 +152,8 @@ def forward_crosses(examples: DataFrame, names: list[str], fraction: float = 0.1
 
     Every pair of ``names`` (the first elements of ``user_vec``), each feature
     with itself included, is tried once in the order of the products' names and kept
-    when it raises the score above the current one.
+    when it raises the score above the current one.  ``examples`` may say which of
+    these features were ``given`` (array of boolean); the others are 0 in products.
     """
     pairs = sorted(((i, j) for i in range(len(names)) for j in range(i, len(names))),
                    key=lambda p: f"{names[p[0]]}*{names[p[1]]}")

@@ -37,8 +37,8 @@ def load_shape_drift_job(spark: SparkSession, tables_dir: str, cut: dt.date = dt
     centres, groups = [], []
     for period, inside in (("before", F.col("date") < F.lit(cut)), ("after", F.col("date") >= F.lit(cut))):
         part = days.where(inside)
-        if part.isEmpty():
-            raise ValueError(f"no clean days {period} {cut}")
+        if part.isEmpty():  # no weekday can be compared
+            return spark.createDataFrame([], drift.DRIFT)
         store.write(f"centroids_{period}", S.kmeans_fit(part, k=k, n_init=n_init))
         centres.append(store.read(f"centroids_{period}"))
         store.write(f"user_groups_{period}", S.segment_days(part, centres[-1]))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens.operators import examples as X
 from loadlens.operators import models as M
+from loadlens.operators import nn
 from loadlens.operators.selection import backward_selection, forward_crosses
+from loadlens.plans.context import households
 from loadlens.plans.training import HOUSEHOLD_FEATURES, training_examples
 from loadlens.sources.snapshot import load_examples, save_examples
 from loadlens.sources.store import TableStore
@@ -82,8 +85,16 @@ def one_vs_rest_job(spark: SparkSession, tables_dir: str, group: int = 0) -> Dat
 
 
 def group_autoencoder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One autoencoder per group on PCA scores: its threshold and number of training rows."""
-    return M.group_autoencoders(scores(spark, tables_dir))[1]
+    """One autoencoder per group on PCA scores: its threshold and number of training rows.
+
+    The networks are stored as the table ``models/group_autoencoders``.
+    """
+    examples = scores(spark, tables_dir)
+    weights, table = M.group_autoencoders(examples)
+    width = len(examples.first()["scores"])
+    TableStore(spark).write("models/group_autoencoders", M.network_table(
+        spark, weights, [width, *nn.DEFAULT_WIDTHS[1:-1], width]))
+    return table
 
 
 def backward_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,4 +105,7 @@ def backward_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_crosses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products of numeric household features kept when they raise validation F1."""
-    return forward_crosses(training_examples(spark, tables_dir, by_users=False), HOUSEHOLD_FEATURES)
+    homes = households(spark, tables_dir).groupBy("user_id").agg(
+        F.array(*[F.max(F.col(c).isNotNull()) for c in HOUSEHOLD_FEATURES]).alias("given"))
+    examples = training_examples(spark, tables_dir, by_users=False).join(homes, "user_id")
+    return forward_crosses(examples, HOUSEHOLD_FEATURES)

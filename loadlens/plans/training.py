@@ -96,8 +96,11 @@ def home_key() -> Column:
 
 def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
                    test_per_group: int = 2, days: int = 30, humidity: bool = False,
-                   k: int = S.K, n_init: int = S.N_INIT) -> DataFrame:
-    """The full example table (see the module docstring); lazily planned."""
+                   k: int = S.K, n_init: int = S.N_INIT, among: DataFrame | None = None) -> DataFrame:
+    """The full example table (see the module docstring); lazily planned.
+
+    ``among`` names the users from whom test users are taken (default: all with a group).
+    """
     def t(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
@@ -112,7 +115,8 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
     households = X.labelled_users(households, groups).withColumn("home", home_key())
     weather = t("weather_obs")
     if by_users:
-        test_users = X.top_users_per_group(groups, test_per_group).select("user_id").distinct()
+        choice = groups if among is None else groups.join(among, "user_id", "left_semi")
+        test_users = X.top_users_per_group(choice, test_per_group).select("user_id").distinct()
         train_users = households.select("user_id").distinct().join(test_users, "user_id", "left_anti")
         cut = None
     else:
@@ -144,14 +148,24 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
 
 def training_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
                       test_per_group: int = 2, days: int = 30, humidity: bool = False,
-                      k: int = S.K, n_init: int = S.N_INIT) -> DataFrame:
-    """The example table, built once per input and parameter set and then read back."""
-    params = json.dumps([by_users, test_per_group, days, humidity, k, n_init])
+                      k: int = S.K, n_init: int = S.N_INIT, among: DataFrame | None = None,
+                      among_name: str = "") -> DataFrame:
+    """The example table, built once per input and parameter set and then read back.
+
+    ``among_name`` tells the users of ``among`` apart from others.
+    """
+    params = json.dumps([by_users, test_per_group, days, humidity, k, n_init, *([among_name] if among_name else [])])
     key = input_fingerprint(spark, [table_path(tables_dir, n) for n in INPUTS])
     key = f"{key}-{hashlib.sha256(params.encode()).hexdigest()[:10]}"
     return materialized(TableStore(spark), "training_examples", key,
                         lambda: build_examples(spark, tables_dir, by_users, test_per_group,
-                                               days, humidity, k, n_init))
+                                               days, humidity, k, n_init, among))
+
+
+def unseen_household_examples(spark: SparkSession, tables_dir: str, test_per_group: int = 2) -> DataFrame:
+    """Examples tested on the top users of each group, taken from the households that have examples."""
+    users = training_examples(spark, tables_dir, by_users=False).select("user_id").distinct()
+    return training_examples(spark, tables_dir, test_per_group=test_per_group, among=users, among_name="with examples")
 
 
 def training_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from loadlens.plans import context, experiments, profiles
 from loadlens.plans.models import features
+from loadlens.plans.training import unseen_household_examples
 from loadlens.session import new_run_id
 from loadlens.sources.store import TableStore
 from loadlens.sources.tables import read_table
@@ -49,6 +51,41 @@ def test_autoencoders_keep_thresholds_layers_and_warm_starts(spark, sf001):
     assert all(np.array_equal(same[g], weights[g]) for g in weights)
 
 
+def test_a_library_estimator_is_stored_reloaded_and_scored(spark, sf001):
+    tree = DecisionTreeClassifier(maxDepth=3, seed=1)
+    row = experiments.train_experiment(spark, sf001, "tree", "estimator", estimator=tree).first()
+    assert row["model_type"] == "estimator" and 0 < row["accuracy"] <= 1
+    scores = experiments.evaluate_experiment(spark, sf001, "tree").collect()
+    assert [s["accuracy"] for s in scores] == [pytest.approx(row["accuracy"])]
+    with pytest.raises(ValueError):
+        experiments.train_experiment(spark, sf001, "tree", "svm", estimator=tree)
+
+
+def test_families_are_compared_on_households_that_none_has_seen(spark, sf001):
+    got = experiments.compare_model_families_job(spark, sf001).collect()
+    ex = unseen_household_examples(spark, sf001)
+    train, test = (ex.where(F.col("split") == s) for s in ("train", "test"))
+    assert train.join(test, "user_id").isEmpty()
+    groups = {r[0] for r in train.select("label").distinct().collect()}
+    assert sorted((r.model_type, r.group_id) for r in got) == sorted(
+        [("svm", -1), ("dnn", -1), *[("autoencoder", g) for g in groups]])
+    assert {r.test_rows for r in got} == {test.count()}
+    written = TableStore(spark).read("test_predictions")
+    for r in got:
+        rows = written.where(f"model_type = '{r.model_type}' and group_id = {r.group_id}").collect()
+        assert len(rows) == r.test_rows
+        if r.model_type == "autoencoder":
+            assert r.threshold_mse > 0
+            assert r.accuracy == pytest.approx(np.mean([(x.label == r.group_id) == (x.prediction == r.group_id)
+                                                        for x in rows]))
+            assert r.hit_rate == pytest.approx(np.mean([x.label == x.prediction for x in rows]))
+        else:
+            assert r.accuracy == pytest.approx(np.mean([x.label == x.prediction for x in rows]))
+            assert r.hit_rate is None and r.threshold_mse is None
+    log = TableStore(spark).read("evaluation_records").where("name like '%_unseen2'")
+    assert log.count() == len(got) and log.where("model_id is null").isEmpty()
+
+
 def test_usable_and_quarantined_readings_are_kept_apart(spark, sf001):
     rows = profiles.normalize_readings_job(spark, sf001)
     store = TableStore(spark)

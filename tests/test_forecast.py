@@ -60,3 +60,8 @@ def test_drift_job_agrees_with_the_tables_it_writes(spark, sf0001):
     again = group_drift(*tables[:2], pair_groups(*tables[2:]))
     assert sorted(got.collect()) == sorted(again.collect())
     assert got.where(~F.col("share").between(0, 1) | (F.col("weekdays") > 7)).isEmpty() and not got.isEmpty()
+
+
+def test_a_period_without_days_has_no_drift(spark, sf0001):
+    got = load_shape_drift_job(spark, sf0001, cut=dt.date(2019, 1, 1))
+    assert got.columns == ["user_id", "weekdays", "changed", "share"] and got.isEmpty()
