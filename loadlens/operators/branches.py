@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,18 +32,19 @@ Params = dict[str, np.ndarray]
 
 
 def init_params(sources: int, classes: int, seed: int) -> Params:
+    """First weights of all layers; every joined unit starts as the one of its class."""
     rnd = np.random.default_rng(seed)
 
-    def layer(a: int, b: int) -> np.ndarray:
-        return rnd.normal(0.0, math.sqrt(2.0 / (a + b)), (a, b))
+    def layer(a: int, b: int, size: float) -> np.ndarray:
+        return rnd.normal(0.0, size, (a, b))
 
     out = {}
     for s in range(sources):
-        out |= {f"conv{s}": layer(WIDTH, FILTERS), f"conv{s}_bias": np.zeros(FILTERS),
-                f"lstm{s}": layer(FILTERS, 4 * UNITS), f"lstm{s}_back": layer(UNITS, 4 * UNITS),
+        out |= {f"conv{s}": layer(WIDTH, FILTERS, math.sqrt(2 / WIDTH)), f"conv{s}_bias": np.zeros(FILTERS),
+                f"lstm{s}": layer(FILTERS, 4 * UNITS, 0.45), f"lstm{s}_back": layer(UNITS, 4 * UNITS, 0.5),
                 f"lstm{s}_bias": np.repeat([0.0, 1.0, 0.0, 0.0], UNITS)}  # remembers at first
-    return out | {"joined": layer(sources * UNITS, classes), "joined_bias": np.zeros(classes),
-                  "out": layer(classes, classes), "out_bias": np.zeros(classes)}
+    return out | {"joined": layer(sources * UNITS, classes, 1.5), "joined_bias": np.zeros(classes),
+                  "out": 4.0 * np.eye(classes) - 2.0, "out_bias": np.zeros(classes)}
 
 
 def flatten(params: Params) -> np.ndarray:
@@ -54,6 +56,29 @@ def unflatten(flat: np.ndarray, like: Params) -> Params:
     return {k: part.reshape(w.shape) for (k, w), part in zip(like.items(), np.split(flat, ends[:-1]))}
 
 
+@dataclass
+class Network:
+    """A fitted network: the mean and deviation of each source's values, its layers and the groups it tells apart."""
+
+    scaling: list[np.ndarray]
+    layers: Params
+    groups: list[int]
+
+    def inputs(self, columns: list[pd.Series]) -> list[np.ndarray]:
+        return [(np.stack(c.to_numpy()).astype(float) - mean) / std for c, (mean, std) in zip(columns, self.scaling)]
+
+
+def fit_scaling(train: DataFrame, sources: list[str]) -> list[np.ndarray]:
+    """Per source, the means and deviations (1 for a constant) of its values, place by place."""
+    found = train.select(*[Summarizer.metrics("mean", "std").summary(array_to_vector(s)).alias(s)
+                           for s in sources]).first()
+    out = []
+    for s in sources:
+        mean, std = found[s]["mean"].toArray(), found[s]["std"].toArray()
+        out.append(np.stack([mean, np.where(std > 1e-9, std, 1.0)]))
+    return out
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
@@ -141,16 +166,16 @@ def train_pass(state: np.ndarray, like: Params, xs: list[np.ndarray], target: np
 
 def fit_branches(train: DataFrame, sources: list[str], keys: list[str], epochs: int = 50, batch: int = 32,
                  rate: float = 0.001, dropout: float = 0.2, seed: int = 0,
-                 initial: Params | None = None) -> tuple[Params, list[int]]:
-    """Fit the network on ``train``; returns its weights and the groups in the order of its outputs.
-
-    ``initial`` weights, of an earlier fit on as many groups, continue that fit.
-    """
+                 initial: Network | None = None) -> Network:
+    """Fit the network on ``train``; an ``initial`` one, of an earlier fit on the same groups, is continued."""
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     groups, n = sorted(counts), sum(counts.values())
     if not n:
         raise ValueError("no rows to fit")
-    like = initial or init_params(len(sources), len(groups), seed)
+    if initial and initial.groups != groups:
+        raise ValueError(f"the stored network knows the groups {initial.groups}, not {groups}")
+    like = initial.layers if initial else init_params(len(sources), len(groups), seed)
+    net = Network(initial.scaling if initial else fit_scaling(train, sources), like, groups)
     shards = math.ceil(n / SHARD_ROWS)
     rows = (train.select(F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(shards)).cast("int").alias("shard"),
                          F.xxhash64(*keys, "label", *sources).alias("place"), "label", *sources)
@@ -161,7 +186,7 @@ def fit_branches(train: DataFrame, sources: list[str], keys: list[str], epochs:
     def run(epoch: int, start: np.ndarray, done: int):
         def learn(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values("place")
-            xs = [np.stack(pdf[s].to_numpy()).astype(float) for s in sources]
+            xs = net.inputs([pdf[s] for s in sources])
             target, now = np.searchsorted(groups, pdf["label"].to_numpy()), start
             for e in range(epoch, epoch + at_once):
                 steps_before = done + (e - epoch) * math.ceil(len(pdf) / batch)
@@ -178,17 +203,17 @@ def fit_branches(train: DataFrame, sources: list[str], keys: list[str], epochs:
             steps += math.ceil(n / shards / batch)
     finally:
         rows.unpersist()
-    return unflatten(state[0], like), groups
+    return Network(net.scaling, unflatten(state[0], like), groups)
 
 
-def predict_branches(df: DataFrame, params: Params, groups: list[int], sources: list[str]) -> DataFrame:
+def predict_branches(df: DataFrame, net: Network, sources: list[str]) -> DataFrame:
     """``df`` with the ``probability`` of each group and the likeliest one (the lower of equals) as ``prediction``."""
     @F.pandas_udf("array<double>")
     def probability(*columns: pd.Series) -> pd.Series:
         if not len(columns[0]):
             return pd.Series([], dtype=object)
-        return pd.Series(list(probabilities(params, [np.stack(c.to_numpy()).astype(float) for c in columns])))
+        return pd.Series(list(probabilities(net.layers, net.inputs(columns))))
 
     best = F.array_position("probability", F.array_max("probability")).cast("int")
     return df.withColumn("probability", probability(*sources)).withColumn(
-        "prediction", F.element_at(F.array(*[F.lit(int(g)) for g in groups]), best))
+        "prediction", F.element_at(F.array(*[F.lit(int(g)) for g in net.groups]), best))

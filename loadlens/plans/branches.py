@@ -21,10 +21,12 @@ KEYS = ["user_id", "date"]
 MODEL = "branch_classifier"
 
 
-def load_branches(store: TableStore) -> tuple[B.Params, list[int]]:
-    """Weights of every layer and the groups of the newest stored network."""
+def load_branches(store: TableStore) -> B.Network:
+    """The newest stored network."""
     rows = Q.load_state(store, MODEL)[0].orderBy("i").collect()
-    return {r["layer"]: np.array(r["weights"]).reshape(r["shape"]) for r in rows}, rows[0]["groups"]
+    parts = {r["layer"]: np.array(r["weights"]).reshape(r["shape"]) for r in rows}
+    scaling = [parts.pop(f"scaling{s}") for s in range(len(VECTORS))]
+    return B.Network(scaling, parts, rows[0]["groups"])
 
 
 def branch_classifier(spark: SparkSession, examples: DataFrame, warm_start: bool = False, **params) -> DataFrame:
@@ -36,20 +38,21 @@ def branch_classifier(spark: SparkSession, examples: DataFrame, warm_start: bool
     """
     store = TableStore(spark)
     train = random_split(examples.where(F.col("split") == "train").drop("split"), KEYS, 0.1)
-    initial = load_branches(store)[0] if warm_start else None
-    fitted, groups = B.fit_branches(train.where(F.col("split") == "train"), VECTORS, KEYS, initial=initial, **params)
-    rows = [(i, layer, list(w.shape), w.ravel().tolist(), groups) for i, (layer, w) in enumerate(fitted.items())]
+    net = B.fit_branches(train.where(F.col("split") == "train"), VECTORS, KEYS,
+                         initial=load_branches(store) if warm_start else None, **params)
+    parts = {f"scaling{s}": x for s, x in enumerate(net.scaling)} | net.layers
     Q.save_state(store, MODEL, spark.createDataFrame(
-        rows, "i int, layer string, shape array<int>, weights array<double>, groups array<int>"))
-    fitted, groups = load_branches(store)
-    held_out = B.predict_branches(train.where(F.col("split") == "test"), fitted, groups, VECTORS)
+        [(i, name, list(w.shape), w.ravel().tolist(), net.groups) for i, (name, w) in enumerate(parts.items())],
+        "i int, layer string, shape array<int>, weights array<double>, groups array<int>"))
+    net = load_branches(store)
+    held_out = B.predict_branches(train.where(F.col("split") == "test"), net, VECTORS)
     scores = MT.accuracy(held_out).crossJoin(MT.f1_score(held_out).where(F.col("class").isNull()).select("f1"))
     store.write(f"{MODEL}_validation", scores)
     log.info("validation: %s", store.read(f"{MODEL}_validation").first())
-    return B.predict_branches(examples.where(F.col("split") == "test"), fitted, groups, VECTORS).select(
+    return B.predict_branches(examples.where(F.col("split") == "test"), net, VECTORS).select(
         *KEYS, "label", "prediction", "probability")
 
 
 def branch_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usage groups of the test examples, from household, income and weather data read apart."""
-    return branch_classifier(spark, training_examples(spark, tables_dir))
+    """Usage groups of later dates, from household, income and weather data read apart."""
+    return branch_classifier(spark, training_examples(spark, tables_dir, by_users=False))

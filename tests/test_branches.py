@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 
 from loadlens.operators import branches as B
-from loadlens.plans.branches import branch_classifier, load_branches
+from loadlens.plans.branches import branch_classifier, branch_classifier_job, load_branches
 from loadlens.sources.store import TableStore
 
 SOURCES = ["user_vec", "tax_vec", "weather_vec"]
@@ -44,17 +44,23 @@ def test_learns_order_stores_weights_and_continues(spark):
     got = branch_classifier(spark, ex, epochs=30, rate=0.01).collect()
     assert len(got) == 150 and np.mean([r.label == r.prediction for r in got]) > 0.9
     assert all(np.isclose(sum(r.probability), 1) for r in got)
-    params, groups = load_branches(TableStore(spark))
-    assert groups == [2, 5]
-    again = B.predict_branches(ex.where("split = 'test'"), params, groups, SOURCES)
+    net = load_branches(TableStore(spark))
+    assert net.groups == [2, 5]
+    again = B.predict_branches(ex.where("split = 'test'"), net, SOURCES)
     again = {r.user_id: r.probability for r in again.collect()}
     assert all(np.allclose(again[r.user_id], r.probability, atol=1e-4) for r in got)
     branch_classifier(spark, ex, warm_start=True, epochs=0)
-    assert all(np.array_equal(w, params[k]) for k, w in load_branches(TableStore(spark))[0].items())
+    assert all(np.array_equal(w, net.layers[k]) for k, w in load_branches(TableStore(spark)).layers.items())
 
 
 def test_partitions_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(B, "SHARD_ROWS", 200)
     train = examples(spark).where("split = 'train'")
-    one, two = (B.fit_branches(train.repartition(n), SOURCES, ["user_id"], epochs=2)[0] for n in (2, 30))
+    one, two = (B.fit_branches(train.repartition(n), SOURCES, ["user_id"], epochs=2).layers for n in (2, 30))
     assert all(np.allclose(one[k], two[k], atol=1e-9) for k in one)
+
+
+def test_beats_the_majority_on_later_dates(spark, sf001):
+    got = branch_classifier_job(spark, sf001).collect()
+    labels = [r.label for r in got]
+    assert np.mean([r.label == r.prediction for r in got]) > max(map(labels.count, labels)) / len(labels)

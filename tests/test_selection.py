@@ -6,9 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens.operators.prepare import random_split
-from loadlens.operators.selection import RIDGE, backward_selection, forward_crosses, macro_f1
+from loadlens.operators.selection import RIDGE, _design, backward_selection, forward_crosses, macro_f1
 
 NAMES = ["a", "b", "c"]
 
@@ -75,6 +76,18 @@ def test_features_beyond_the_names_leave_together(examples):
     assert {r["removed"] for r in out} <= {"a", "others"}
 
 
+def test_missing_answers_are_zero_in_products(examples):
+    given = F.array(F.lit(True), F.expr("user_id % 3 > 0"), F.lit(True))
+    zero = examples.withColumn("user_vec", F.array(*[F.when(given[i], F.col("user_vec")[i]).otherwise(0.0)
+                                                     for i in range(3)]))
+    for i, j in [(0, 1), (1, 1)]:  # the feature itself keeps its filled value
+        rows = examples.withColumn("given", given).limit(50).toPandas()
+        want = np.stack(zero.limit(50).toPandas()["user_vec"])
+        assert np.allclose(_design(rows, [(i, j)])[:, -1], want[:, i] * want[:, j])
+        assert np.allclose(_design(rows, [])[:, :3], np.stack(rows["user_vec"]))
+    assert "a*b" in [r["cross"] for r in forward_crosses(examples.withColumn("given", given), NAMES).collect()]
+
+
 def test_no_examples(examples):
     none = examples.where("false")
     assert forward_crosses(none, NAMES).count() == 0
