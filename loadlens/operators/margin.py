@@ -3,7 +3,8 @@
 A *problem* tells one class from all others, on all rows but those of one fold.
 All problems take their next quasi-Newton step in the same Spark job: every
 partition adds up each problem's squared hinge loss and gradient at a few
-step lengths, and the driver picks the best.  So the classes of a multiclass
+step lengths, and the driver picks the best.  The features' sums of products,
+taken once, show where to start and which way to go.  So the classes of a multiclass
 model, and all folds of a cross-validation, cost no more jobs than one fit.
 """
 
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +56,57 @@ def losses(z: np.ndarray, label: np.ndarray, fold: np.ndarray, problems: list[Pr
     return np.column_stack(out)
 
 
-def _direction(gradient: np.ndarray, memory: list[tuple[np.ndarray, np.ndarray]], reach: float) -> np.ndarray:
-    """Limited-memory quasi-Newton direction; without a memory, downhill by ``reach``."""
+def _direction(gradient: np.ndarray, memory: list[tuple[np.ndarray, np.ndarray]], inverse: np.ndarray,
+               reach: float) -> np.ndarray:
+    """Limited-memory quasi-Newton direction from the ``inverse`` curvature of the problem if all rows counted."""
     q, used = gradient.copy(), []
     for s, y in reversed(memory):
         a = s @ q / (s @ y)
         q -= a * y
         used.append((a, s, y))
+    q = (inverse * q).sum(axis=1)
     if memory:
         s, y = memory[-1]
-        q *= s @ y / (y @ y)
+        q *= s @ y / (y @ (inverse * y).sum(axis=1))
     else:
-        q *= reach / max(float(np.linalg.norm(q)), 1e-12)
+        q *= reach
     for a, s, y in reversed(used):
         q += s * (a - y @ q / (s @ y))
     return -q
 
 
+def _row_sums(rows: DataFrame, features: Features | None, one: Callable[..., np.ndarray]) -> DataFrame:
+    """Sum over all rows of a matrix that ``one`` computes from features, labels and folds: lines ``i``, ``s``."""
+
+    def part(batches):
+        total = None
+        for pdf in batches:
+            if len(pdf):
+                z = with_constant(np.stack(pdf["x"].to_numpy()), features)
+                s = one(z, pdf["label"].to_numpy(), pdf["fold"].to_numpy())
+                total = s if total is None else total + s
+        if total is not None:
+            yield pd.DataFrame({"i": np.arange(len(total)), "s": list(total)})
+
+    return (rows.mapInPandas(part, "i int, s array<double>").groupBy("i")
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s")))
+
+
+def _matrix(lines: DataFrame) -> np.ndarray:
+    return np.array([r["s"] for r in lines.orderBy("i").collect()])
+
+
+def _inverse_curvature(rows: DataFrame, features: Features | None, held: np.ndarray) -> np.ndarray:
+    """Inverse of twice the features' mean products plus ``held`` on the diagonal; a task inverts it."""
+    def invert(pdf: pd.DataFrame) -> pd.DataFrame:
+        products = np.stack(pdf.sort_values("i")["s"].to_numpy())
+        found = np.linalg.inv(2 * products / products[-1, -1] + np.diag(held) + 1e-9 * np.eye(len(products)))
+        return pd.DataFrame({"i": np.arange(len(found)), "s": list(found)})
+
+    products = _row_sums(rows, features, lambda z, label, fold: z.T @ z)  # the constant's square counts the rows
+    return _matrix(products.groupBy().applyInPandas(invert, "i int, s array<double>"))
+
+
 def fit_margins(rows: DataFrame, problems: list[Problem], c: float, features: Features | None = None,
                 max_iter: int = 50, tol: float = 1e-4) -> np.ndarray:
     """One row of weights per problem, its constant last.
@@ -89,20 +124,8 @@ def fit_margins(rows: DataFrame, problems: list[Problem], c: float, features: Fe
 
     def sums(direction: np.ndarray, steps: tuple[float, ...]) -> np.ndarray:
         start = at.copy()
-
-        def part(batches):
-            total = None
-            for pdf in batches:
-                if len(pdf):
-                    z = with_constant(np.stack(pdf["x"].to_numpy()), features)
-                    s = losses(z, pdf["label"].to_numpy(), pdf["fold"].to_numpy(), problems, start, direction, steps)
-                    total = s if total is None else total + s
-            if total is not None:
-                yield pd.DataFrame({"i": np.arange(len(total)), "s": list(total)})
-
-        found = (rows.mapInPandas(part, "i int, s array<double>").groupBy("i")
-                 .agg(Summarizer.sum(array_to_vector("s")).alias("s")).orderBy("i").collect())
-        return np.array([r["s"].toArray() for r in found])
+        return _matrix(_row_sums(rows, features, lambda z, label, fold: losses(
+            z, label, fold, problems, start, direction, steps)))
 
     free = np.append(np.ones(width - 1), 0.0)  # the constant isn't held small
 
@@ -112,10 +135,12 @@ def fit_margins(rows: DataFrame, problems: list[Problem], c: float, features: Fe
         held = w * free / (c * n)
         return part[:, 0] + (held * w).sum(axis=1) / 2, part[:, 1:] + held
 
-    value, gradient = objective(sums(at, (0.0,)), 0, at)
+    first = sums(at, (0.0,))
+    value, gradient = objective(first, 0, at)
+    inverse = _inverse_curvature(rows, features, free / (c * max(first[:, 0].max(), 1.0)))
     memory, reach = [[] for _ in problems], np.ones(len(problems))
     for _ in range(max_iter):
-        direction = np.stack([_direction(g, m, r) for g, m, r in zip(gradient, memory, reach)])
+        direction = np.stack([_direction(g, m, inverse, r) for g, m, r in zip(gradient, memory, reach)])
         total = sums(direction, STEPS)
         tried = [(t, *objective(total, k, at + t * direction)) for k, t in enumerate(STEPS)]
         gains = np.zeros(len(problems))
