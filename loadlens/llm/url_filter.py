@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.common import saved
 
-LONGEST_WORD = 24
+STEM = 24       # words are looked up by so many first letters
+HOT = 1000      # a token with more than one in HOT of all occurrences is joined by broadcast
 
 
 def url_parts(urls: DataFrame) -> DataFrame:
@@ -36,12 +37,11 @@ def rule_for(places: DataFrame, rules: DataFrame) -> DataFrame:
     A rule (host, path, verdict) fits its host and all subdomains where the
     path starts with the rule's path.
     """
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    most = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1  # no longer suffix can fit
+    suffixes = F.transform(F.sequence(F.lit(1), F.lit(most)), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i))
     rules = rules.select(F.col("host").alias("suffix"), F.col("path").alias("start"), F.col("verdict"))
     text = F.concat("suffix", "start")
-    fits = (places.withColumn("suffix", F.explode(suffixes)).join(rules, "suffix")
+    fits = (places.withColumn("suffix", F.explode(F.array_distinct(suffixes))).join(rules, "suffix")
             .where(F.startswith("path", "start")).groupBy("host", "path")
             .agg(F.max(F.struct(F.length(text).alias("n"), text.alias("rule"), "verdict")).alias("best")))
     return places.join(fits, ["host", "path"], "left").select("host", "path", "best.rule", "best.verdict")
@@ -51,53 +51,63 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over the visible text of all pages."""
     visible = F.regexp_replace(F.lower("html"), r"(?s)<[^>]*>", " ")
     return (texts.select(F.explode(F.split(visible, r"[^\p{L}]+")).alias("word"))
-            .where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n")))
+            .where("word <> ''").groupBy("word").agg(F.count("*").alias("n")))
 
 
-def best_split(name: str, words: dict[tuple[int, int], float], unknown: float) -> list[str]:
-    """Likeliest split of ``name``: known words by (start, length) with their log chance; any
+def best_split(name: str, words: list[tuple[int, int, float]], unknown: float) -> list[str]:
+    """Likeliest split of ``name``: known words by start and length with their log chance; any
     other character stands alone at the chance ``unknown``, and neighbours of that kind join."""
-    best = [(0.0, 0, True)] + [(-math.inf, 0, True)] * len(name)
+    ending = {}
+    for start, size, chance in words:
+        ending.setdefault(start + size, []).append((start, chance))
+    best = [(0.0, 0, True)]
     for end in range(1, len(name) + 1):
-        for start in range(max(0, end - LONGEST_WORD), end):
-            chance = words.get((start, end - start))
-            known = chance is not None
-            if known or end - start == 1:
-                total = best[start][0] + (chance if known else unknown)
-                if total > best[end][0]:
-                    best[end] = (total, start, known)
+        ways = [(best[start][0] + chance, start, True) for start, chance in sorted(ending.get(end, []))]
+        if not ways or ways[-1][1] < end - 1:  # the last character is no word by itself
+            ways.append((best[end - 1][0] + unknown, end - 1, False))
+        best.append(max(ways, key=lambda way: way[0]))
     out, end, open_ = [], len(name), False
     while end:
         _, start, known = best[end]
         if open_ and not known:
-            out[-1] = name[start:end] + out[-1]
+            out[-1].append(name[start:end])
         else:
-            out.append(name[start:end])
+            out.append([name[start:end]])
         open_, end = not known, start
-    return out[::-1]
+    return ["".join(reversed(part)) for part in reversed(out)]
 
 
 def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """Distinct ``name`` values with their ``words``."""
+    """Distinct ``name`` values with their ``words``.
+
+    Every stretch of up to STEM letters is looked up; longer words are found by
+    their first STEM letters and then compared whole, so words of any length count.
+    """
     total = counts.agg(F.sum("n")).first()[0] or 1
-    size = F.length("name")
-    pieces = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), size - i + 1)),
-        lambda n: F.struct((i - 1).alias("start"), n.alias("size"), F.substring("name", i, n).alias("word")))))
-    names = names.where(size > 0).distinct()
-    known = (names.select("name", F.inline(pieces)).join(counts, "word").groupBy("name")
-             .agg(F.collect_list(F.struct("start", "size", F.log(F.col("n") / total).alias("chance"))).alias("known")))
+    names = names.where("name <> ''").distinct()
+    letters = names.select(F.xxhash64("name").alias("id"), F.split("name", "").alias("letters"))
+    starts = letters.select("id", F.posexplode(F.expr(  # short pieces only: a name may be very long
+        f"transform(letters, (x, i) -> array_join(slice(letters, i + 1, {STEM}), ''))")).alias("start", "head"))
+    stems = starts.select("id", "start", F.explode(F.expr(
+        "transform(sequence(1, length(head)), n -> left(head, n))")).alias("stem"))
+    counts = counts.select(F.expr(f"left(word, {STEM})").alias("stem"), F.expr(f"substring(word, {STEM + 1})").alias("rest"),
+                           F.log(F.col("n") / total).alias("chance"))
+    known = stems.join(counts, "stem").groupBy("id").agg(
+        F.collect_list(F.struct("start", F.length("stem").alias("size"), "rest", "chance")).alias("known"))
     unknown = math.log(0.01 / total)
 
     def run(batches):
         for batch in batches:
             names, words = batch.column("name").to_pylist(), []
             for name, known in zip(names, batch.column("known").to_pylist()):
-                words.append(best_split(name, {(w["start"], w["size"]): w["chance"] for w in known or []}, unknown))
+                words.append(best_split(name, [
+                    (w["start"], w["size"] + len(w["rest"]), w["chance"]) for w in known or []
+                    if name.startswith(w["rest"], w["start"] + w["size"])], unknown))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(words, pa.list_(pa.string()))],
                                              names=["name", "words"])
 
-    return names.join(known, "name", "left").select("name", "known").mapInArrow(run, "name string, words array<string>")
+    return names.withColumn("id", F.xxhash64("name")).join(known, "id", "left").select("name", "known").mapInArrow(
+        run, "name string, words array<string>")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -107,26 +117,30 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     Bayes'.  Where no rule decides any URL, or both verdicts are as likely, it is allow.
     A null or broken url has an empty host and path and is judged by the classes' shares alone.
     """
-    places = saved(rule_for(url_parts(pages.select("url")).select("host", "path").distinct(), rules), "url_rules")
-    names = places.select("host", F.explode(F.split("host", r"[^\p{L}\p{N}]+")).alias("name")).distinct()
+    places = saved(rule_for(url_parts(pages.select("url")).select("host", "path").distinct(), rules)
+                   .withColumn("place", F.md5(F.concat_ws("\0", "host", "path"))), "url_rules")
+    names = places.select("place", F.explode(F.array_distinct(F.split("host", r"[^\p{L}\p{N}]+"))).alias("name"))
     split = segment_names(names.select("name"), saved(word_counts(pages), "word_counts"))
-    host_words = names.join(split, "name").select("host", F.explode("words").alias("token"))
-    path_words = places.select("host", "path", F.explode(F.split(F.lower("path"), r"[^\p{L}\p{N}]+")).alias("token"))
-    tokens = saved(places.select("host", "path").join(host_words, "host").select("host", "path", "token")
-                   .union(path_words.where("token <> ''").withColumn("token", F.concat(F.lit("/"), "token"))),
+    host_words = names.join(split, "name").select("place", F.explode("words").alias("token"))
+    path_words = places.select("place", F.explode(F.split(F.lower("path"), r"[^\p{L}\p{N}]+")).alias("token"))
+    tokens = saved(host_words.union(path_words.where("token <> ''").withColumn("token", F.concat(F.lit("/"), "token"))),
                    "url_tokens")
     taught = places.where("verdict is not null")
     shares = {r.verdict: r["count"] for r in taught.groupBy("verdict").count().collect()}
     allow, block = shares.get("allow", 0), shares.get("block", 0)
-    counts = (tokens.join(taught, ["host", "path"]).groupBy("token")
-              .agg(F.count_if(F.col("verdict") == "allow").alias("a"), F.count_if(F.col("verdict") == "block").alias("b")))
-    n, a, b = counts.agg(F.count("*"), F.sum("a"), F.sum("b")).first()
+    counts = saved(tokens.join(places.select("place", "verdict"), "place").groupBy("token")
+                   .agg(F.count("*").alias("seen"), F.count_if(F.col("verdict") == "allow").alias("a"),
+                        F.count_if(F.col("verdict") == "block").alias("b")), "token_counts")
+    seen, n, a, b = counts.agg(F.sum("seen"), F.count_if(F.expr("a + b > 0")), F.sum("a"), F.sum("b")).first()
     weight = (F.log((F.col("b") + 1) / F.lit((b or 0) + n + 1)) - F.log((F.col("a") + 1) / F.lit((a or 0) + n + 1)))
-    scores = (tokens.join(places.where("verdict is null").select("host", "path"), ["host", "path"])
-              .join(counts.select("token", weight.alias("weight")), "token")
-              .groupBy("host", "path").agg(F.sum("weight").alias("score")))
+    weights = counts.where("a + b > 0").select("token", weight.alias("weight"), (F.col("seen") * HOT > (seen or 0)).alias("hot"))
+    hot = F.broadcast(weights.where("hot"))  # fewer than HOT tokens
+    open_tokens = tokens.join(places.where("verdict is null").select("place"), "place")
+    found = open_tokens.join(hot, "token").unionByName(
+        open_tokens.join(hot, "token", "left_anti").join(weights.where("not hot"), "token"))
+    scores = found.groupBy("place").agg(F.sum("weight").alias("score"))
     prior = math.log((block + 1) / (allow + 1))
-    judged = places.join(scores, ["host", "path"], "left").select(
+    judged = places.join(scores, "place", "left").select(
         "host", "path", "rule",
         F.coalesce("verdict", F.when(F.coalesce("score", F.lit(0.0)) + prior > 0, "block").otherwise("allow"))
         .alias("verdict"))
