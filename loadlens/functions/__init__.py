@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from loadlens.functions.rounding import (
-    half_even_div, half_even_div_col, watts_to_units, cents_to_watts,
+    half_even_div, watts_to_units,
     UNITS_PER_WATT, UNITS_PER_CENT,
 )
 from loadlens.functions.keys import (
@@ -12,7 +12,7 @@ from loadlens.functions.vectors import (
 )
 
 __all__ = [
-    "half_even_div", "half_even_div_col", "watts_to_units", "cents_to_watts",
+    "half_even_div", "watts_to_units",
     "UNITS_PER_WATT", "UNITS_PER_CENT",
     "day_key", "iso_weekday", "strip_district", "weather_city", "weather_region",
     "squared_distance_sql", "squared_distance", "nearest_centroid", "collect_centroids",

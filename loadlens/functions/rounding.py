@@ -30,18 +30,7 @@ def half_even_div(num: str, den: str) -> str:
             f"WHEN 2 * {r} = ({den}) THEN pmod({q}, 2) ELSE 0 END)")
 
 
-def half_even_div_col(num: str, den: str) -> Column:
-    """:func:`half_even_div` as a Column."""
-    return F.expr(half_even_div(num, den))
-
-
 def watts_to_units(col: str | Column) -> Column:
     """Watts as integer units of 1e-4 W (input resolution is at least that)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c * F.lit(UNITS_PER_WATT)).cast("long")
-
-
-def cents_to_watts(col: str | Column) -> Column:
-    """Integer hundredths of a watt back to double watts."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (c / F.lit(100.0)).cast("double")

@@ -22,7 +22,7 @@ from loadlens.operators import experiments as Q
 from loadlens.operators import metrics as M
 from loadlens.operators import segments as S
 from loadlens.operators.segments import WEEKDAY_CTE
-from loadlens.plans.segments import as_of, profiles
+from loadlens.plans.segments import profiles
 from loadlens.sources.tables import read_table
 
 
@@ -33,8 +33,7 @@ def user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean days with their own group (label) and their weekday group (prediction)."""
-    days = S.label_days(profiles(spark, tables_dir), S.ideal_shapes(spark),
-                        as_of(spark, tables_dir))
+    days = S.assign(profiles(spark, tables_dir), S.collect_centroids(S.ideal_shapes(spark)))
     g = user_groups(spark, tables_dir).select(
         "user_id", "week_id", F.col("group_id").alias("prediction"))
     return (days.select("user_id", "date", F.col("group_id").alias("label"))
@@ -97,7 +96,7 @@ def centre_errors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     days = profiles(spark, tables_dir)
     shapes = S.ideal_shapes(spark)
     errors = A.centroid_errors(days, shapes)
-    own = S.label_days(days, shapes, as_of(spark, tables_dir)).select("user_id", "date", "group_id")
+    own = S.assign(days, S.collect_centroids(shapes)).select("user_id", "date", "group_id")
     thresholds = (errors.join(own, ["user_id", "date", "group_id"])
                   .groupBy("group_id").agg(F.avg("mse").alias("threshold_mse")))
     return errors, thresholds
@@ -121,7 +120,7 @@ def energy_mae_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = profiles(spark, tables_dir)
     shapes = S.ideal_shapes(spark)
     test = X.top_users_per_group(user_groups(spark, tables_dir), 2)
-    predicted = (S.label_days(days, shapes, as_of(spark, tables_dir))
+    predicted = (S.assign(days, S.collect_centroids(shapes))
                  .join(test.select("user_id").distinct(), "user_id", "left_semi"))
     return M.energy_mae(predicted, shapes, test, days)
 

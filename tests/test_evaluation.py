@@ -12,6 +12,7 @@ from loadlens.operators import experiments as Q
 from loadlens.operators import metrics as M
 from loadlens.operators import anomaly as A
 from loadlens.plans import evaluation as jobs
+from loadlens.sources.tables import read_table
 
 QUERIES = [
     (jobs.top_users_per_group_job, jobs.TOP_USERS_PER_GROUP_SQL),
@@ -99,3 +100,13 @@ def test_register_first_write_wins(spark):
         (1, "svm_a", -1), (2, "ae", 0), (3, "ae", 1)]
     again = Q.register_models(out, new)
     assert again.count() == 3
+
+
+def test_listings_keep_every_record_to_the_minute(spark, sf001):
+    for job, table in ((jobs.dataset_listing_job, "dataset_catalog"), (jobs.evaluation_listing_job, "evaluation_records")):
+        got, stored = job(spark, sf001), read_table(spark, sf001, table)
+        shared = [c for c in stored.columns if c in got.columns]
+        assert "created_at" not in got.columns and sorted(map(str, got.select(shared).collect())) == sorted(
+            map(str, stored.select(shared).collect()))
+        assert sorted(r.created for r in got.collect()) == sorted(
+            r.created_at.strftime("%Y-%m-%d %H:%M") for r in stored.collect())

@@ -83,3 +83,20 @@ def test_weekday_groups_use_mean_curve_not_votes(spark):
               "total_load double")
     got = S.segment_days(days, S.ideal_shapes(spark)).collect()
     assert [(r["week_id"], r["group_id"]) for r in got] == [(1, 1)]
+
+
+def test_segmented_households_take_the_nearest_stored_centre(spark, sf0001):
+    found = jobs.segment_households(spark, sf0001)
+    centres = {r.group_id: np.array(r.load) for r in found["centroids"].collect()}
+    groups = {(r.user_id, r.week_id): r.group_id for r in found["user_groups"].collect()}
+    weekdays = found["weekday_profiles"].collect()
+    assert len(groups) == len(weekdays) > 0
+    for r in weekdays:
+        distance = {g: np.linalg.norm(np.array(r.load) - c) for g, c in centres.items()}
+        assert distance[groups[r.user_id, r.week_id]] <= min(distance.values()) + 1e-9
+    assert sum(r.members for r in found["group_members"].collect()) == len(groups)
+
+
+def test_number_of_groups(spark, sf0001):
+    groups = {r.group_id for r in jobs.assign_weekday_group_job(spark, sf0001).collect()}
+    assert jobs.num_groups_job(spark, sf0001).first()[0] == len(groups)
