@@ -5,8 +5,9 @@ number of micro-batches, including late and re-sent readings.  Each
 micro-batch is handled by ``foreachBatch``:
 
 1. its usable readings are reduced to slot partials ``(user, date, slot,
-   sum of units, count)`` and appended to a partials table;
-2. the user-days it touches are recomputed from *all* partials of those days
+   sum of units, count)`` and appended to a partials table, one folder per date;
+2. the user-days it touches are recomputed from *all* partials of those days,
+   of which only the folders of their dates are read
    (sums and counts are additive, so a late reading simply joins its day,
    however late it is) with exactly the batch rules of
    :func:`loadlens.operators.profiles.load_profiles`;
@@ -22,6 +23,7 @@ a failure neither loses nor doubles anything.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,8 @@ ATTEMPT_PREFIX = "attempt="
 UPTO_PREFIX = "upto="
 
 
-def _committed_batches(spark: SparkSession, table_dir: str,
-                       up_to: int | None = None) -> list[str]:
+def _committed_batches(spark: SparkSession, table_dir: str, up_to: int | None = None,
+                       after: int = -1) -> list[str]:
     """One committed attempt folder per batch (the first by name), oldest batch first."""
     fs, jpath, jvm = _fs_and_path(spark, table_dir)
     if not fs.exists(jpath):
@@ -50,7 +52,7 @@ def _committed_batches(spark: SparkSession, table_dir: str,
         if st.isDirectory() and name.startswith(BATCH_PREFIX):
             batches.append((int(name[len(BATCH_PREFIX):]), st.getPath()))
     for b, path in sorted(batches):
-        if up_to is not None and b > up_to:
+        if b <= after or (up_to is not None and b > up_to):
             continue
         attempts = sorted(
             a.getPath().getName() for a in fs.listStatus(path)
@@ -82,17 +84,20 @@ def _sources(spark: SparkSession, state_dir: str, table: str, up_to: int | None
              ) -> list[str]:
     """Paths to read for a table: its newest compaction, then the batches after it."""
     base = _latest_compaction(spark, f"{state_dir}/compacted_{table}")
-    paths = _committed_batches(spark, f"{state_dir}/{table}", up_to)
     if base is None:
-        return paths
+        return _committed_batches(spark, f"{state_dir}/{table}", up_to)
     upto, path = base
-    later = [p for p in paths if int(p.split(BATCH_PREFIX)[1].split("/")[0]) > upto]
-    return [path] + later
+    return [path] + _committed_batches(spark, f"{state_dir}/{table}", up_to, after=upto)
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    path = f"{table_dir}/{BATCH_PREFIX}{batch_id}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+def _batch_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/{BATCH_PREFIX}{batch_id}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+
+
+def _write_by_date(partials: DataFrame, path: str) -> None:
+    """One folder per date, so that a later batch reads only the dates it touches."""
+    (partials.hint("rebalance", "date")  # few files a date, and a big date split over tasks
+     .write.mode("errorifexists").partitionBy("date").parquet(path))
 
 
 PARTIAL_SCHEMA = "user_id long, date date, slot int, su long, n long"
@@ -100,6 +105,16 @@ DAY_SCHEMA = ("user_id long, date date, batch long, clean boolean, day_key strin
               "load array<double>, max_load double, min_load double, total_load double")
 
 
+def _read_partials(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Partials of the given folders; a filter on ``date`` leaves all other dates' files unread."""
+    roots: dict[str, list[str]] = {}
+    for path in paths:
+        roots.setdefault(path.rsplit("/", 2)[0], []).append(path)
+    parts = [spark.read.schema(PARTIAL_SCHEMA).option("basePath", root).parquet(*found)
+             .select("user_id", "date", "slot", "su", "n") for root, found in roots.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def slot_partials(readings: DataFrame, slot_minutes: int = P.SLOT_MINUTES) -> DataFrame:
     """Additive slot sums of the usable readings of one batch."""
     ts = F.col("report_time")
@@ -139,17 +154,18 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
     """Append one micro-batch's slot partials and the recomputed versions of its days."""
     spark = batch.sparkSession
     partial_dir, day_dir = f"{state_dir}/partials", f"{state_dir}/day_versions"
-    _write_batch(slot_partials(batch, slot_minutes), partial_dir, batch_id)
+    _write_by_date(slot_partials(batch, slot_minutes), _batch_path(partial_dir, batch_id))
     paths = _sources(spark, state_dir, "partials", up_to=batch_id)
-    own = _committed_batches(spark, partial_dir, up_to=batch_id)
-    if not own or not own[-1].startswith(f"{partial_dir}/{BATCH_PREFIX}{batch_id}/"):
+    own = _committed_batches(spark, partial_dir, up_to=batch_id, after=batch_id - 1)
+    if not own:
         return
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(*paths)
-    mine = spark.read.schema(PARTIAL_SCHEMA).parquet(own[-1])
+    partials = _read_partials(spark, paths)
+    mine = _read_partials(spark, own)
     keys = mine.select("user_id", "date").distinct()
     dates = [r[0] for r in keys.select("date").distinct().collect()]
     partials = partials.where(F.col("date").isin(dates))
-    _write_batch(recompute_days(partials, keys, batch_id, slot_minutes), day_dir, batch_id)
+    (recompute_days(partials, keys, batch_id, slot_minutes)
+     .write.mode("errorifexists").parquet(_batch_path(day_dir, batch_id)))
 
 
 def start(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1,
@@ -192,8 +208,7 @@ def compact(spark: SparkSession, state_dir: str) -> int | None:
     if not days:
         return None
     upto = int(days[-1].split(BATCH_PREFIX)[1].split("/")[0])
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(
-        *_sources(spark, state_dir, "partials", up_to=upto))
+    partials = _read_partials(spark, _sources(spark, state_dir, "partials", up_to=upto))
     folded = (partials.groupBy("user_id", "date", "slot")
               .agg(F.sum("su").alias("su"), F.sum("n").alias("n")))
     versions = spark.read.schema(DAY_SCHEMA).parquet(*_sources(spark, state_dir, "day_versions"))
@@ -202,6 +217,6 @@ def compact(spark: SparkSession, state_dir: str) -> int | None:
                             F.col("batch")).alias("v"))
               .select("user_id", "date", "v.*").select(*versions.columns))
     stamp = f"{UPTO_PREFIX}{upto}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
-    folded.write.mode("errorifexists").parquet(f"{state_dir}/compacted_partials/{stamp}")
+    _write_by_date(folded, f"{state_dir}/compacted_partials/{stamp}")
     latest.write.mode("errorifexists").parquet(f"{state_dir}/compacted_day_versions/{stamp}")
     return upto
