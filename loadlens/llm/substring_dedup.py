@@ -74,25 +74,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13,
         found = R.findings(right)
         if not len(found):
             return R.make_runs(found, found.view(np.int64), buckets, short=False)
-        words = hash_words(utf8(left.column("text")))
-        all_ids = R.id_array(left.column("doc_id"))
-        at, keys = _anchors(words, window, buckets)
-        at = at[R.is_found(keys, all_ids[words.doc[at]], found)]
-        ok = inside(words, window)
-        ok &= _spread(at, PERIOD - 1, 0, len(words.hashes))[:len(ok)]
-        at = np.flatnonzero(ok)
-        return R.make_runs(hash_windows(words, window)[at], all_ids[words.doc[at]], buckets,
-                           short=False)
+        hashes, owners = [], []
+        for table in text_groups(left.to_batches()):  # no more than one group is cut into words at a time
+            words = hash_words(utf8(table.column("text")))
+            ids = R.id_array(table.column("doc_id"))
+            at, keys = _anchors(words, window, buckets)
+            at = at[R.is_found(keys, ids[words.doc[at]], found)]
+            ok = inside(words, window)
+            ok &= _spread(at, PERIOD - 1, 0, len(words.hashes))[:len(ok)]
+            at = np.flatnonzero(ok)
+            hashes.append(hash_windows(words, window)[at])
+            owners.append(ids[words.doc[at]])
+        if not hashes:
+            return R.make_runs(found[:0], found[:0].view(np.int64), buckets, short=False)
+        return R.make_runs(np.concatenate(hashes), np.concatenate(owners), buckets, short=False)
 
     schema = with_fields(without(docs, "__bucket").schema, ("n_words", T.LongType()),
                          ("n_removed", T.LongType()))
 
     def rewrite(left: pa.Table, right: pa.Table) -> pa.Table:
-        texts = utf8(left.column("text"))
+        found = R.findings(right)
+        done = [rewrite_group(table, found) for table in text_groups(left.to_batches())]
+        return pa.concat_tables(done or [rewrite_group(left, found)])
+
+    def rewrite_group(table: pa.Table, found: np.ndarray) -> pa.Table:
+        texts = utf8(table.column("text"))
         words = hash_words(texts)
-        ids = R.id_array(left.column("doc_id"))
+        ids = R.id_array(table.column("doc_id"))
         hit = np.zeros(0, np.int64)
-        found = R.findings(right)
         if len(found):
             at = np.flatnonzero(inside(words, window))
             hit = at[R.is_found(hash_windows(words, window)[at], ids[words.doc[at]], found)]
@@ -105,7 +114,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13,
             elif respace:
                 text = b" ".join(text.split())
             out.append(text)
-        table = left.drop_columns(["__bucket"])
+        table = table.drop_columns(["__bucket"])
         at = table.column_names.index("text")
         table = table.set_column(at, "text", pa.array(out, pa.binary()).cast(pa.string()))
         return (table.append_column("n_words", pa.array(words.count, pa.int64()))

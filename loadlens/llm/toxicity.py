@@ -3,8 +3,9 @@
 Every text is lower-cased (A to Z) and cut into overlapping byte n-grams, so
 that spellings and word endings share features.  A feature's value is the log
 of how much likelier it is among toxic than among other texts; a logistic
-regression weighs these values.  Fitting uses a bounded sample of labelled
-documents; scoring reads every whole text.
+regression weighs these values.  The surest features each have a weight of
+their own, all others share one, so every n-gram counts.  Fitting uses a bounded
+sample of labelled documents; scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -27,20 +28,15 @@ BLOCKS = 16
 
 @dataclass
 class ToxicityModel:
-    """Weights of the selected n-gram slots; bounded by ``max_features``."""
+    """One weight per n-gram slot (8 MB in all)."""
 
-    slots: np.ndarray
     weights: np.ndarray
     intercept: float
     lengths: tuple[int, ...]
 
 
-def present(texts: list[bytes], lengths: tuple[int, ...],
-            column_of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, slot) pairs of all n-grams, in order.
-
-    With ``column_of`` slots are mapped through it and negative ones left out.
-    """
+def present(texts: list[bytes], lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text number, slot) pairs of all n-grams, in order."""
     joined = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
     start = np.cumsum([0, *[len(t) + 1 for t in texts]])
     codes = joined.astype(np.uint32) + np.uint32(1)
@@ -56,11 +52,7 @@ def present(texts: list[bytes], lengths: tuple[int, ...],
             h ^= codes[j:j + m]
         h *= np.uint32(0x9E3779B1)
         slot = (h ^ (h >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(32 - SLOTS_LOG2)
-        if column_of is not None:
-            slot = column_of[slot]
-            at = np.flatnonzero(slot >= 0)
-        else:
-            at = np.arange(m)
+        at = np.arange(m)
         doc = np.searchsorted(start, at, side="right") - 1
         whole = at + n <= start[np.minimum(doc + 1, len(start) - 1)] + 1
         at, doc = at[whole], doc[whole]
@@ -89,36 +81,40 @@ def _counts(sample: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
     return sample.select("text", "toxic").mapInArrow(run, "block int, counts binary")
 
 
-def _ratios(counts: DataFrame, toxic: int, other: int, min_texts: int) -> DataFrame:
-    """Log-count ratio of every slot seen often enough, and how sure its sign is."""
+def _totals(counts: DataFrame) -> np.ndarray:
+    """The counts of all tasks added up: one row per class, one column per slot."""
 
     def run(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.int32).reshape(2, -1) for x in table.column("counts").to_pylist()]
-        n, p = np.sum(parts, axis=0)
-        at = np.flatnonzero(n + p >= min_texts)
-        n, p = n[at] + 1.0, p[at] + 1.0
-        ratio = np.log(p / (toxic + 2)) - np.log(n / (other + 2))
-        first = table.column("block")[0].as_py() << (SLOTS_LOG2 - BLOCKS.bit_length() + 1)
-        return pa.table({"slot": pa.array(at + first, pa.int32()), "ratio": ratio,
-                         "surety": np.abs(ratio) / np.sqrt(1 / n + 1 / p)})
+        total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in table.column("counts").to_pylist())
+        return pa.table({"block": table.column("block")[:1], "counts": [total.astype(np.int32).tobytes()]})
 
-    return counts.groupBy("block").applyInArrow(run, "slot int, ratio double, surety double")
+    blocks = counts.groupBy("block").applyInArrow(run, "block int, counts binary").collect()
+    return np.concatenate([np.frombuffer(r.counts, np.int32).reshape(2, -1) for r in sorted(blocks)], axis=1)
 
 
-def _column_of(slots: np.ndarray) -> np.ndarray:
-    out = np.full(1 << SLOTS_LOG2, -1, np.int32)
-    out[slots] = np.arange(len(slots), dtype=np.int32)
-    return out
+def log_ratios(seen: np.ndarray, texts: tuple[int, int], without_one_of: int | None = None) -> np.ndarray:
+    """Log of how much likelier each slot is in a toxic text; 0 for a slot that no text has.
+
+    ``seen`` holds the number of texts with the slot, ``texts`` of all texts, other and toxic.
+    With ``without_one_of``, one text of that class that has the slot is left out.
+    """
+    seen, size = seen.astype(float), np.array(texts, float)[:, None]
+    if without_one_of is not None:
+        seen[without_one_of] = np.maximum(seen[without_one_of] - 1, 0)
+    other, toxic = (seen + size / size.sum()) / size
+    return np.log(toxic / other)
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-        max_texts: int = 20_000, max_features: int = 20_000, min_texts: int = 5,
+        max_texts: int = 20_000, own_weights: int = 20_000, min_texts: int = 5,
         lengths: tuple[int, ...] = (4, 5, 6), penalty: float = 0.001) -> ToxicityModel:
     """Fit on about ``max_texts`` labelled documents at most, drawn by a hash of doc_id.
 
     ``labels`` holds doc_id and toxic (0 or 1; other values and nulls are
-    left out), ``usable`` says which of its rows may be learnt from.  Without
-    both classes the model is a constant: the smoothed share of toxic labels.
+    left out; a document labelled twice counts twice), ``usable`` says which of its
+    rows may be learnt from.  The ``own_weights`` surest n-gram slots that ``min_texts``
+    texts have are weighed one by one, the sum of all others as one feature.  Without both classes the model is
+    a constant: the smoothed share of toxic labels.
     """
     rows = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     if usable is not None:
@@ -133,24 +129,35 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
     toxic, other = size.get(1, 0), size.get(0, 0)
     if not toxic or not other:
         p = (toxic + 0.5) / (toxic + other + 2)
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), float(np.log(p / (1 - p))), lengths)
-    chosen = (_ratios(_counts(sample, lengths), toxic, other, min_texts)
-              .orderBy(F.desc("surety"), "slot").limit(max_features).toPandas())
-    slots, ratio = chosen["slot"].to_numpy(np.int32), chosen["ratio"].to_numpy()
+        return ToxicityModel(np.zeros(1 << SLOTS_LOG2), float(np.log(p / (1 - p))), lengths)
+    seen = _totals(_counts(sample, lengths))
+    ratio = log_ratios(seen, (other, toxic))
+    n, p = seen + 1.0
+    frequent = np.log(p / (toxic + 2)) - np.log(n / (other + 2))
+    surety = np.where(seen.sum(axis=0) >= min_texts, np.abs(frequent) / np.sqrt(1 / n + 1 / p), -1)
+    slots = np.argsort(-surety, kind="stable")[:own_weights]
+    slots = np.sort(slots[surety[slots] >= 0])
+    ratio[slots] = frequent[slots]
+    column = np.full(1 << SLOTS_LOG2, len(slots), np.int32)  # the last column is the sum of the rest
+    column[slots] = np.arange(len(slots), dtype=np.int32)
 
     def vectors(batches):
-        column_of = _column_of(slots)
+        # a text must not be judged by n-grams that count as toxic only because of itself
+        rest = [np.where(column == len(slots), log_ratios(seen, (other, toxic), y), 0.0) for y in (0, 1)]
         for table in text_groups(batches, size=1 << 20):
-            doc, col = present(utf8(table.column("text")), lengths, column_of)
+            doc, slot = present(utf8(table.column("text")), lengths)
             cut = np.searchsorted(doc, np.arange(table.num_rows + 1))
             y = table.column("toxic").to_pylist()
-            cols = [col[a:b].astype(np.int32) for a, b in zip(cut, cut[1:])]
+            cols, values = [], []
+            for k, a, b in zip(y, cut, cut[1:]):
+                own = slot[a:b][column[slot[a:b]] < len(slots)]
+                cols.append([*column[own].tolist(), len(slots)])
+                values.append([*ratio[own].tolist(), float(rest[k][slot[a:b]].sum())])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(y, pa.int32()), pa.array([c.tolist() for c in cols], pa.list_(pa.int32())),
-                 pa.array([ratio[c].tolist() for c in cols], pa.list_(pa.float64()))],
-                names=["label", "columns", "values"])
+                [pa.array(y, pa.int32()), pa.array(cols, pa.list_(pa.int32())),
+                 pa.array(values, pa.list_(pa.float64()))], names=["label", "columns", "values"])
 
-    width = max(1, len(slots))
+    width = len(slots) + 1
     as_vector = F.udf(lambda c, v: SparseVector(width, c, v), VectorUDT())
     rows = saved(sample.mapInArrow(vectors, "label int, columns array<int>, values array<double>"),
                  "toxicity_vectors")
@@ -159,7 +166,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
         model = LogisticRegression(regParam=penalty, maxIter=60, standardization=False).fit(rows)
     finally:
         rows.unpersist()
-    return ToxicityModel(slots, model.coefficients.toArray() * ratio, float(model.intercept), lengths)
+    return ToxicityModel(model.coefficients.toArray()[column] * ratio, float(model.intercept), lengths)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -170,10 +177,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     docs = without(docs, "toxicity")
 
     def run(batches):
-        column_of = _column_of(model.slots)
         for table in text_groups(batches, size=1 << 20):
-            doc, col = present(utf8(table.column("text")), model.lengths, column_of)
-            logit = model.intercept + np.bincount(doc, model.weights[col], minlength=table.num_rows)
+            doc, slot = present(utf8(table.column("text")), model.lengths)
+            logit = model.intercept + np.bincount(doc, model.weights[slot], minlength=table.num_rows)
             p = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
             yield from table.append_column("toxicity", pa.array(p)).to_batches()
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from loadlens.llm.toxicity import fit, present, score
+from loadlens.llm.toxicity import SLOTS_LOG2, ToxicityModel, fit, log_ratios, present, score
 
 
 def test_features_are_the_distinct_grams():
@@ -48,3 +50,31 @@ def test_one_class_gives_a_constant(spark):
         model = fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         got = {r.toxicity for r in score(docs, model).collect()}
         assert len(got) == 1 and (got.pop() >= 0.5) == high
+
+
+def plain_slot(gram: bytes) -> int:
+    h = gram[0] + 1 + len(gram)
+    for byte in gram[1:]:
+        h = (h * 0x01000193 & 0xFFFFFFFF) ^ (byte + 1)
+    h = h * 0x9E3779B1 & 0xFFFFFFFF
+    return ((h ^ (h >> 15)) * 0x85EBCA77 & 0xFFFFFFFF) >> (32 - SLOTS_LOG2)
+
+
+def test_scores_match_a_plain_sum_over_all_grams(spark):
+    """The texts and weights are made up for the test."""
+    weights = np.random.default_rng(2).normal(0, 0.1, 1 << SLOTS_LOG2)
+    texts = [None, "", "a", "Some words, some WORDS", "日本語 text " * 30, "x" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in score(docs, ToxicityModel(weights, -0.5, (4, 5))).collect()}
+    for i, text in enumerate(texts):
+        t = b" " + (text or "").encode().lower() + b" "
+        slots = {plain_slot(t[j:j + n]) for n in (4, 5) for j in range(len(t) - n + 1)}
+        assert math.isclose(got[i], 1 / (1 + math.exp(0.5 - sum(weights[s] for s in slots))), rel_tol=1e-9)
+
+
+def test_log_ratios_of_counts():
+    seen = np.array([[0, 8, 0], [0, 0, 2]])
+    unseen, other, toxic = log_ratios(seen, (8, 2))
+    assert unseen == 0 and other < 0 < toxic
+    # without the only text that has it, a slot says nothing
+    assert log_ratios(np.array([[0], [1]]), (8, 2), without_one_of=1)[0] == 0
