@@ -151,16 +151,19 @@ def stored_centroids(spark: SparkSession, tables_dir: str, model_name: str = "km
     return S.ideal_shapes(spark)
 
 
-def refresh_groups_job(spark: SparkSession, tables_dir: str, model_name: str = "kmeans_k3"
-                       ) -> DataFrame:
+def refresh_groups_job(spark: SparkSession, tables_dir: str, model_name: str = "kmeans_k3",
+                       models: TableStore | None = None) -> DataFrame:
     """Household-weekday groups from current readings with stored centres, no refit.
 
+    The centres are those that the model catalog names or, with ``models``,
+    the newest that :func:`segment_households` saved there under ``model_name``.
     Only households of the household table are scored.  Writes households,
     day_profiles, weekday_profiles and user_groups to the store.
     """
     from loadlens.plans.context import households as household_table
     store = TableStore(spark)
-    centres = stored_centroids(spark, tables_dir, model_name)
+    centres = (models.read(f"models/{model_name}") if models
+               else stored_centroids(spark, tables_dir, model_name))
     store.write("households", household_table(spark, tables_dir))
     homes = store.read("households").select("user_id").distinct()
     raw = readings(spark, tables_dir).join(homes, "user_id", "left_semi")

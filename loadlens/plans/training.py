@@ -96,10 +96,12 @@ def home_key() -> Column:
 
 def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
                    test_per_group: int = 2, days: int = 30, humidity: bool = False,
-                   k: int = S.K, n_init: int = S.N_INIT, among: DataFrame | None = None) -> DataFrame:
+                   k: int = S.K, n_init: int = S.N_INIT, among: DataFrame | None = None,
+                   median_income: bool = False) -> DataFrame:
     """The full example table (see the module docstring); lazily planned.
 
     ``among`` names the users from whom test users are taken (default: all with a group).
+    With ``median_income``, each year of ``tax_vec`` holds the district's median income after its mean.
     """
     def t(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
@@ -127,7 +129,9 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
     users = household_vectors(households, train_users, features, key="home")
     homes = meters.select("user_id", home_key().alias("home"))
     addressed = meters.withColumn("user_id", home_key())
-    tax = C.tax_join(addressed, C.tax_ingest(t("tax_statistics"))).select(F.col("user_id").alias("home"), "tax_vec")
+    income = [*C.TAX_ATTRIBUTES, "median_income"] if median_income else C.TAX_ATTRIBUTES
+    tax = C.tax_join(addressed, C.tax_ingest(t("tax_statistics")), attributes=income).select(
+        F.col("user_id").alias("home"), "tax_vec")
     places = C.weather_fallback_join(addressed, weather).select(F.col("user_id").alias("home"), "place").join(
         homes, "home")
     labelled = X.weekday_label_join(groups, places, weather_vectors(weather, cut, humidity))
@@ -149,17 +153,18 @@ def build_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
 def training_examples(spark: SparkSession, tables_dir: str, by_users: bool = True,
                       test_per_group: int = 2, days: int = 30, humidity: bool = False,
                       k: int = S.K, n_init: int = S.N_INIT, among: DataFrame | None = None,
-                      among_name: str = "") -> DataFrame:
+                      among_name: str = "", median_income: bool = False) -> DataFrame:
     """The example table, built once per input and parameter set and then read back.
 
     ``among_name`` tells the users of ``among`` apart from others.
     """
-    params = json.dumps([by_users, test_per_group, days, humidity, k, n_init, *([among_name] if among_name else [])])
+    params = json.dumps([by_users, test_per_group, days, humidity, k, n_init,
+                         *([among_name] if among_name else []), *([median_income] if median_income else [])])
     key = input_fingerprint(spark, [table_path(tables_dir, n) for n in INPUTS])
     key = f"{key}-{hashlib.sha256(params.encode()).hexdigest()[:10]}"
     return materialized(TableStore(spark), "training_examples", key,
                         lambda: build_examples(spark, tables_dir, by_users, test_per_group,
-                                               days, humidity, k, n_init, among))
+                                               days, humidity, k, n_init, among, median_income))
 
 
 def unseen_household_examples(spark: SparkSession, tables_dir: str, test_per_group: int = 2) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sqlcheck import assert_same, duck
 from loadlens.operators import segments as S
 from loadlens.plans import segments as jobs
+from loadlens.sources.store import TableStore
 
 QUERIES = [
     (jobs.weekday_profile_job, S.WEEKDAY_PROFILE_SQL),
@@ -97,6 +98,17 @@ def test_segmented_households_take_the_nearest_stored_centre(spark, sf0001):
     assert sum(r.members for r in found["group_members"].collect()) == len(groups)
 
 
+def test_groups_are_refreshed_from_a_saved_model(spark, sf0001):
+    store = TableStore(spark)
+    shapes = S.ideal_shapes(spark)
+    # the same shapes under other numbers, so that the saved model shows in the result
+    store.write("models/renumbered", shapes.withColumn("group_id", F.lit(12) - F.col("group_id")))
+    usual = {(r.user_id, r.week_id): r.group_id for r in S.assign_weekday_group(
+        S.weekday_profile(jobs.profiles(spark, sf0001)), shapes).collect()}
+    got = jobs.refresh_groups_job(spark, sf0001, "renumbered", models=store).collect()
+    assert got and all(r.group_id == 12 - usual[r.user_id, r.week_id] for r in got)
+
+
 def test_number_of_groups(spark, sf0001):
     groups = {r.group_id for r in jobs.assign_weekday_group_job(spark, sf0001).collect()}
     assert jobs.num_groups_job(spark, sf0001).first()[0] == len(groups)

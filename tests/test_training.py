@@ -29,6 +29,14 @@ def test_date_holdout_cut_day_is_in_neither(spark, sf001):
     assert (test_min - train_max).days == 2
 
 
+def test_median_income_follows_each_years_mean(spark, sf0001):
+    plain, both = (T.training_examples(spark, sf0001, by_users=False, n_init=2, median_income=m)
+                   .select("user_id", "date", "tax_vec").distinct() for m in (False, True))
+    rows = plain.join(both.withColumnRenamed("tax_vec", "wide"), ["user_id", "date"]).select("tax_vec", "wide").collect()
+    assert rows and all(r.wide[::2] == r.tax_vec and len(r.wide) == 2 * len(r.tax_vec) for r in rows)
+    assert any(r.wide[1::2] != r.tax_vec for r in rows)
+
+
 def test_weekday_label_join_uses_the_date_weekday(spark):
     groups = spark.createDataFrame([(1, 3, 2), (1, 4, 0)], "user_id long, week_id int, group_id int")
     places = spark.createDataFrame([(1, "A-b")], "user_id long, place string")
