@@ -80,6 +80,14 @@ def test_one_hot_vocabulary_and_unseen(spark):
     assert tuple(unseen)[1:] == (0,)
 
 
+def test_one_hot_values_that_differ_in_case_can_be_stored(spark, tmp_path):
+    df = spark.createDataFrame([(1, "flat"), (2, "FLAT"), (3, "flat "), (4, None)], "id int, t string")
+    R.one_hot(df, "t").write.parquet(f"{tmp_path}/t")
+    out = spark.read.parquet(f"{tmp_path}/t")
+    assert out.columns == ["id", "t_FLAT_2", "t_flat", "t_flat "]
+    assert sorted(map(tuple, out.collect())) == [(1, 0, 1, 0), (2, 1, 0, 0), (3, 0, 0, 1), (4, 0, 0, 0)]
+
+
 def test_histogram_matches_numpy(spark, sf001):
     df = jobs.customers(spark, sf001)
     vals = np.array([r[0] for r in df.select("floor_area").collect() if r[0] is not None])
