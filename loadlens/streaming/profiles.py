@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadlens.functions.rounding import UNITS_PER_CENT, half_even_div, watts_to_units
 from loadlens.operators import profiles as P
 from loadlens.sources.store import _fs_and_path
 from loadlens.sources.tables import SCHEMAS
@@ -117,24 +116,14 @@ def _read_partials(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def slot_partials(readings: DataFrame, slot_minutes: int = P.SLOT_MINUTES) -> DataFrame:
     """Additive slot sums of the usable readings of one batch."""
-    ts = F.col("report_time")
-    return (P.usable_readings(readings)
-            .select("user_id", F.to_date(ts).alias("date"),
-                    ((F.hour(ts) * 60 + F.minute(ts)) / F.lit(slot_minutes)).cast("int").alias("slot"),
-                    watts_to_units("w").alias("u"))
-            .groupBy("user_id", "date", "slot")
-            .agg(F.sum("u").alias("su"), F.count(F.lit(1)).alias("n")))
+    return P.slot_sums(P.slot_parts(P.usable_readings(readings), slot_minutes))
 
 
 def recompute_days(partials: DataFrame, keys: DataFrame, batch_id: int,
                    slot_minutes: int = P.SLOT_MINUTES) -> DataFrame:
     """Current rows of the touched user-days from all their partials."""
     touched = partials.join(keys, ["user_id", "date"], "left_semi")
-    slots = (touched.groupBy("user_id", "date", "slot")
-             .agg(F.sum("su").alias("su"), F.sum("n").alias("n"))
-             .select("user_id", "date", "slot",
-                     F.expr(half_even_div("su", f"n * {UNITS_PER_CENT}")).alias("cents")))
-    days = P.day_curves(slots, slot_minutes)
+    days = P.day_curves(touched, slot_minutes)
     days = days.withColumn("missing", F.expr("size(filter(cents, x -> x IS NULL))").cast("int"))
     days = days.withColumn("drop_stage", P.drop_stage(P.MAX_MISSING))
     clean = P.profiles_from_days(P.fill_gaps(days), slot_minutes)

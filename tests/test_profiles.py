@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same, duck
+from loadlens.functions.rounding import nearest_long
 from loadlens.operators import profiles as P
 from loadlens.plans import profiles as jobs
 from loadlens.sources.tables import SCHEMAS
@@ -115,3 +116,24 @@ def test_load_factor_hand_case(spark):
     days = P.load_profiles(_readings(spark, _day(1, dt.date(2018, 8, 15), vals)))
     row = P.load_factor(days).first()
     assert row["peak_hour"] == 10 and abs(row["load_factor"] - (100 * 92 + 400 * 4) / 96 / 400) < 1e-12
+
+
+def test_tasks_hold_curves_only_for_their_own_days(spark):
+    parts = spark.createDataFrame([(1, dt.date(2018, 8, 1), 5, 20_000, 1)],
+                                  "user_id long, date date, slot int, su long, n long")
+    plan = P.day_curves(parts)._jdf.queryExecution().executedPlan().toString()
+    curves, _, sent = plan.partition("Exchange")
+    assert "max(" in curves and "max(" not in sent  # no half-built curves are sent
+
+
+def test_slots_side_by_side_keep_their_own_sums(spark):
+    day = dt.date(2018, 8, 1)
+    parts = spark.createDataFrame([(1, day, 0, 5, 1), (1, day, 3, 7, 1), (1, day, 3, 8, 2), (1, day, 95, 9, 1)],
+                                  "user_id long, date date, slot int, su long, n long")
+    assert sorted(tuple(r)[2:] for r in P.slot_sums(parts).collect()) == [(0, 5, 1), (3, 15, 3), (95, 9, 1)]
+
+
+def test_nearest_long_is_round(spark):
+    df = spark.createDataFrame([(x,) for x in (0.0, 0.49999999999999994, 0.5, 1.5, 2.5, -0.5, -2.5, 12345678.5,
+                                               99999999.49999999, 1e8, None)], "x double")
+    assert df.where(~nearest_long(F.col("x")).eqNullSafe(F.round("x").cast("long"))).count() == 0
