@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same, duck
+from loadlens.operators import lloyd
 from loadlens.operators import segments as S
 from loadlens.plans import segments as jobs
 from loadlens.sources.store import TableStore
@@ -112,3 +113,15 @@ def test_groups_are_refreshed_from_a_saved_model(spark, sf0001):
 def test_number_of_groups(spark, sf0001):
     groups = {r.group_id for r in jobs.assign_weekday_group_job(spark, sf0001).collect()}
     assert jobs.num_groups_job(spark, sf0001).first()[0] == len(groups)
+
+
+def test_starts_are_summed_together_as_each_alone(spark):
+    x = np.random.default_rng(1).integers(0, 9, (3000, 4)).astype(float)
+    starts = {(3, 0): x[:3], (2, 1): x[5:7], (3, 4): np.array([x[8], x[8], x[9]])}  # two equal centres
+    found = lloyd._partials(spark.createDataFrame([(r.tolist(),) for r in x], "load array<double>"), starts, "load")
+    for key, centres in starts.items():
+        group, d2 = lloyd.nearest(x, centres)
+        assert sorted(found[key]) == sorted(set(group.tolist()))
+        for g, (n, sse, total) in found[key].items():
+            assert n == (group == g).sum()
+            assert np.allclose(total, x[group == g].sum(axis=0)) and np.isclose(sse, d2[group == g].sum())

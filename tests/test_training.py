@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators import examples as X
 from loadlens.plans import training as T
+from loadlens.sources.store import TableStore
 
 
 def test_user_holdout_is_disjoint_and_complete(spark, sf001):
@@ -44,3 +45,11 @@ def test_weekday_label_join_uses_the_date_weekday(spark):
                                  "place string, date date, weather_vec array<double>")
     rows = X.weekday_label_join(groups, places, vecs).collect()
     assert [(r["date"], r["week_id"], r["label"]) for r in rows] == [(dt.date(2018, 8, 15), 3, 2)]
+
+
+def test_centres_and_groups_share_the_stored_clean_days(spark, sf0001, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    _, groups = T.fitted_groups(spark, sf0001, n_init=2, store=store)
+    [days] = tmp_path.glob("clean_days/key=*/version=*")
+    homes = spark.read.parquet(str(days)).select("user_id").distinct()
+    assert homes.count() == groups.select("user_id").distinct().count() > 0
