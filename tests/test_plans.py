@@ -18,7 +18,7 @@ def test_load_profiles_plan(spark, sf001):
     assert "PushedFilters: [IsNotNull(channel_id), EqualTo(channel_id,0)" in plan
     # The readings are read with exactly the four columns the curves need.
     assert "ReadSchema: struct<user_id:bigint,channel_id:int,report_time:timestamp_ntz,w:double>" in plan
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_weekday_profile_plan_has_no_python(spark, sf001):

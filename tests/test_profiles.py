@@ -126,6 +126,14 @@ def test_tasks_hold_curves_only_for_their_own_days(spark):
     assert "max(" in curves and "max(" not in sent  # no half-built curves are sent
 
 
+def test_slot_sums_begin_where_their_day_lies(spark):
+    parts = spark.createDataFrame([(1, dt.date(2018, 8, 1), 5, 20_000, 1)],
+                                  "user_id long, date date, slot int, su long, n long")
+    for df in (P.slot_sums(parts), P.day_curves(parts)):
+        sums, _, sent = df._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+        assert "sum(" in sums and "sum(" not in sent and "Exchange" not in sent
+
+
 def test_slots_side_by_side_keep_their_own_sums(spark):
     day = dt.date(2018, 8, 1)
     parts = spark.createDataFrame([(1, day, 0, 5, 1), (1, day, 3, 7, 1), (1, day, 3, 8, 2), (1, day, 95, 9, 1)],
