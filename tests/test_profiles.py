@@ -134,6 +134,14 @@ def test_slot_sums_begin_where_their_day_lies(spark):
         assert "sum(" in sums and "sum(" not in sent and "Exchange" not in sent
 
 
+def test_more_readings_are_shared_by_more_tasks(spark):
+    rows = [(1, dt.date(2018, 8, 1 + i), 5, 20_000, 1) for i in range(20)]
+    few, many = [P.day_curves(spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, n), "user_id long, date date, slot int, su long, n long"))
+        .rdd.getNumPartitions() for n in (2, 20)]
+    assert many == 10 * few  # so the days of one task don't grow with the input
+
+
 def test_slots_side_by_side_keep_their_own_sums(spark):
     day = dt.date(2018, 8, 1)
     parts = spark.createDataFrame([(1, day, 0, 5, 1), (1, day, 3, 7, 1), (1, day, 3, 8, 2), (1, day, 95, 9, 1)],
