@@ -122,20 +122,16 @@ def slot_partials(readings: DataFrame, slot_minutes: int = P.SLOT_MINUTES) -> Da
 def recompute_days(partials: DataFrame, keys: DataFrame, batch_id: int,
                    slot_minutes: int = P.SLOT_MINUTES) -> DataFrame:
     """Current rows of the touched user-days from all their partials."""
-    touched = partials.join(keys, ["user_id", "date"], "left_semi")
-    days = P.day_curves(touched, slot_minutes)
+    tasks = P.day_tasks(partials)
+    touched = partials.repartition(tasks, "user_id", "date").join(keys, ["user_id", "date"], "left_semi")
+    days = P.day_curves(touched, slot_minutes, tasks)
     days = days.withColumn("missing", F.expr("size(filter(cents, x -> x IS NULL))").cast("int"))
-    days = days.withColumn("drop_stage", P.drop_stage(P.MAX_MISSING))
-    clean = P.profiles_from_days(P.fill_gaps(days), slot_minutes)
-    gone = days.where(F.col("drop_stage").isNotNull()).select("user_id", "date")
-    rows = clean.select("user_id", "date", F.lit(True).alias("clean"), "day_key", "load",
-                        "max_load", "min_load", "total_load")
-    tomb = gone.select("user_id", "date", F.lit(False).alias("clean"),
-                       F.lit(None).cast("string").alias("day_key"),
-                       F.lit(None).cast("array<double>").alias("load"),
-                       *[F.lit(None).cast("double").alias(c)
-                         for c in ("max_load", "min_load", "total_load")])
-    return rows.unionByName(tomb).withColumn("batch", F.lit(batch_id).cast("long"))
+    # a day that is no longer clean has no curve
+    days = days.withColumn("cents", F.when(P.drop_stage(P.MAX_MISSING).isNull(), F.expr(P.FILL_SQL)))
+    clean = F.col("load").isNotNull()
+    return P.profiles_from_days(days, slot_minutes).select(
+        "user_id", "date", clean.alias("clean"), F.when(clean, F.col("day_key")).alias("day_key"), "load",
+        "max_load", "min_load", "total_load", F.lit(batch_id).cast("long").alias("batch"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
@@ -178,7 +174,7 @@ def current_day_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], DAY_SCHEMA).select(
             "day_key", "user_id", "date", "load", "max_load", "min_load", "total_load")
     versions = spark.read.schema(DAY_SCHEMA).parquet(*paths)
-    latest = (versions.groupBy("user_id", "date")
+    latest = (versions.repartition(P.day_tasks(versions), "user_id", "date").groupBy("user_id", "date")
               .agg(F.max_by(F.struct("clean", "day_key", "load", "max_load", "min_load",
                                      "total_load"), F.col("batch")).alias("v")))
     return (latest.where(F.col("v.clean"))

@@ -12,6 +12,7 @@ from loadlens.functions.rounding import nearest_long
 from loadlens.operators import profiles as P
 from loadlens.plans import profiles as jobs
 from loadlens.sources.tables import SCHEMAS
+from loadlens.streaming import profiles as stream
 
 QUERIES = [
     (jobs.load_profiles_lazy, P.LOAD_PROFILES_SQL),
@@ -153,3 +154,13 @@ def test_nearest_long_is_round(spark):
     df = spark.createDataFrame([(x,) for x in (0.0, 0.49999999999999994, 0.5, 1.5, 2.5, -0.5, -2.5, 12345678.5,
                                                99999999.49999999, 1e8, None)], "x double")
     assert df.where(~nearest_long(F.col("x")).eqNullSafe(F.round("x").cast("long"))).count() == 0
+
+
+def test_streamed_days_are_built_once_by_tasks_that_follow_the_input(spark):
+    rows = [(1, dt.date(2018, 8, 1), s, 20_000, 1) for s in range(96)] + [(1, dt.date(2018, 8, 2), 0, 20_000, 1)]
+    parts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), "user_id long, date date, slot int, su long, n long")
+    days = stream.recompute_days(parts, parts.select("user_id", "date").distinct(), 3)
+    assert days.rdd.getNumPartitions() == P.day_tasks(parts)
+    found = {r["date"].day: r for r in days.collect()}
+    assert found[1]["clean"] and found[1]["load"] == [2.0] * 96 and found[1]["day_key"] == "1_20180801"
+    assert not found[2]["clean"] and found[2]["load"] is None and found[2]["day_key"] is None
