@@ -53,3 +53,12 @@ def test_centres_and_groups_share_the_stored_clean_days(spark, sf0001, tmp_path)
     [days] = tmp_path.glob("clean_days/key=*/version=*")
     homes = spark.read.parquet(str(days)).select("user_id").distinct()
     assert homes.count() == groups.select("user_id").distinct().count() > 0
+
+
+def test_dates_are_joined_last(spark):
+    groups = spark.createDataFrame([(1, 1, 0)], "user_id long, week_id int, group_id int")
+    places = spark.createDataFrame([(1, "a", [0.5])], "user_id long, place string, user_vec array<double>")
+    days = spark.createDataFrame([("a", dt.date(2018, 8, 6), [20.0])], "place string, date date, weather_vec array<double>")
+    plan = X.weekday_label_join(groups, places, days)._jdf.queryExecution().optimizedPlan().toString()
+    first, second = [line for line in plan.splitlines() if "Join" in line]
+    assert "place" in first and "user_id" in second  # else the join by household sorts a row for every date
