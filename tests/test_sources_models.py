@@ -137,3 +137,12 @@ def test_nn_gradients_match_finite_differences(label):
     ws[0][1, 2] = w0[1, 2] - eps
     down, _ = nn.gradients(ws, x, label)
     assert abs((up - down) / (2 * eps) - grads[0][1, 2]) < 1e-6
+
+
+def test_rows_read_by_one_task_are_trained_on_by_several(spark, monkeypatch):
+    monkeypatch.setattr(M, "TASK_ROWS", 10)
+    rows = M._training_rows(spark.range(0, 95, 1, 1))
+    try:
+        assert rows.rdd.getNumPartitions() == 10 and rows.count() == 95
+    finally:
+        rows.unpersist()
