@@ -125,3 +125,13 @@ def test_starts_are_summed_together_as_each_alone(spark):
         for g, (n, sse, total) in found[key].items():
             assert n == (group == g).sum()
             assert np.allclose(total, x[group == g].sum(axis=0)) and np.isclose(sse, d2[group == g].sum())
+
+
+def test_the_distance_to_a_centre_is_taken_once(spark):
+    shapes = S.ideal_shapes(spark)
+    days = shapes.withColumnRenamed("group_id", "day").unionByName(
+        spark.createDataFrame([(8, None)], "day int, load array<double>"))
+    found = S.assign(days, S.collect_centroids(shapes))
+    assert found._jdf.queryExecution().analyzed().toString().count("zip_with(") == 1
+    assert {r.day: (r.group_id, r.d2) for r in found.collect()} == {
+        0: (0, 0.0), 1: (1, 0.0), 2: (2, 0.0), 8: (None, None)}
