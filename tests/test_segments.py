@@ -135,3 +135,15 @@ def test_the_distance_to_a_centre_is_taken_once(spark):
     assert found._jdf.queryExecution().analyzed().toString().count("zip_with(") == 1
     assert {r.day: (r.group_id, r.d2) for r in found.collect()} == {
         0: (0, 0.0), 1: (1, 0.0), 2: (2, 0.0), 8: (None, None)}
+
+
+def test_batched_starts_keep_only_the_curves(spark, monkeypatch):
+    plans = []
+
+    def starts(points, *rest):
+        plans.append(points._jdf.queryExecution().withCachedData().toString())
+        return lloyd.multi_start(points, *rest)
+
+    monkeypatch.setattr(S, "multi_start", starts)
+    S.kmeans_fit(S.ideal_shapes(spark), n_init=2)
+    assert "InMemoryRelation [load" in plans[0] and "features" not in plans[0]
